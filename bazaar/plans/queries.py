@@ -461,3 +461,47 @@ def health_summary(spark, source):
                       "latest_order_at", "total_runs", "successful_runs", "success_rate",
                       "avg_duration", "avg_throughput", "max_rows", "latest_run_status",
                       "latest_run_at", "health_score")
+
+
+# ---- ad-hoc SQL -----------------------------------------------------------------------------
+
+_READ_ONLY_STARTS = ("select", "with", "values", "table", "(")
+
+
+def register_views(spark: SparkSession, source: str) -> list[str]:
+    """Register the landed, staged, modelled and report tables as temporary views."""
+    raw = raw_tables(spark, source)
+    names = []
+    for name in RAW_SCHEMAS:
+        df = raw.get(name)
+        if df is not None:
+            df.createOrReplaceTempView(name)
+            names.append(name)
+    for name, df in report_models(spark, source).tables().items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
+def run_sql(spark: SparkSession, source: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run one caller-written read-only statement over the registered tables.
+
+    Values are passed as named parameters (``:name``), never pasted into the
+    text.  Only queries are accepted: a statement that does not start as a
+    query is refused before Spark sees it.
+    """
+    text = sql.strip()
+    if not text.lower().startswith(_READ_ONLY_STARTS) or ";" in text.rstrip(";"):
+        raise ValueError("only a single read-only query is accepted")
+    register_views(spark, source)
+    return spark.sql(text.rstrip(";"), args=args or {})
+
+
+ADHOC_EXAMPLE_SQL = (
+    "SELECT order_status, count(*) AS orders, sum(total_order_value) AS revenue "
+    "FROM rpt_orders GROUP BY order_status ORDER BY orders DESC, order_status"
+)
+
+
+def adhoc_sql(spark, source, sql: str = ADHOC_EXAMPLE_SQL, args: dict | None = None):
+    return run_sql(spark, source, sql, args)

@@ -24,8 +24,8 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG_FOLDER}"
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version of table ``name`` under ``root``; return its path."""
+def write_version(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` into a fresh, not yet published version folder; return its path."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{name}/version-{version}"
@@ -33,8 +33,21 @@ def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    entry = df.sparkSession.createDataFrame([(name, version, path, now)], LOG_SCHEMA)
+    return path
+
+
+def commit_version(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Make a written version the current one by appending it to the publication log."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    version = path.rstrip("/").rsplit("version-", 1)[-1]
+    entry = spark.createDataFrame([(name, version, path, now)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+
+
+def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``root`` and publish it."""
+    path = write_version(df, root, name, partition_by)
+    commit_version(df.sparkSession, root, name, path)
     return path
 
 
