@@ -152,19 +152,22 @@ def orders_by_weekday(sliced: DataFrame) -> DataFrame:
 
 # Shares and ranks over already aggregated rows: a handful of groups, so the
 # windows below have no partition key by design.
-_WHOLE = Window.partitionBy()
+
+
+def _whole():
+    return Window.partitionBy()
 
 
 def share_of_total(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Whole-number percent of the column total, rounded half up."""
     return df.withColumn(
-        name, ratio_half_up(F.col(measure) * 100, F.sum(measure).over(_WHOLE), 0).cast("int")
+        name, ratio_half_up(F.col(measure) * 100, F.sum(measure).over(_whole()), 0).cast("int")
     )
 
 
 def percent_of_leader(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Whole-number percent of the largest value of the column, rounded half up."""
-    leader = F.max(measure).over(_WHOLE)
+    leader = F.max(measure).over(_whole())
     pct = ratio_half_up(F.col(measure) * 100, leader, 0)
     return df.withColumn(name, F.when(leader == 0, F.lit(0)).otherwise(pct).cast("int"))
 

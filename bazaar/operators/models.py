@@ -17,7 +17,10 @@ from bazaar.functions import ratio_half_up
 from bazaar.operators import staging
 
 MONEY = "decimal(18,2)"
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _dearest_first(value: str, sequence: str):
@@ -52,8 +55,8 @@ def order_facts(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     joined = orders.select("order_id", "customer_id", "order_status", "ordered_at").join(
         rollup, "order_id", "left"
     )
-    total_price = F.coalesce(F.col("total_price"), ZERO)
-    total_freight = F.coalesce(F.col("total_freight"), ZERO)
+    total_price = F.coalesce(F.col("total_price"), _zero())
+    total_freight = F.coalesce(F.col("total_freight"), _zero())
     value = (total_price + total_freight).cast(MONEY)
     return joined.select(
         "order_id", "customer_id", "order_status", "ordered_at",
@@ -136,7 +139,7 @@ def product_dimension(products: DataFrame, items: DataFrame) -> DataFrame:
     ).join(sold, "product_id", "left").select(
         "product_id", "product_category_name", "category_english", "product_weight_g",
         F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint")).alias("units_sold"),
-        F.coalesce(F.col("revenue"), ZERO).alias("revenue"),
+        F.coalesce(F.col("revenue"), _zero()).alias("revenue"),
     )
 
 
@@ -163,7 +166,7 @@ def seller_dimension(sellers: DataFrame, items: DataFrame) -> DataFrame:
         "seller_id", "seller_city", "seller_state",
         F.coalesce(F.col("orders"), F.lit(0).cast("bigint")).alias("orders"),
         F.coalesce(F.col("items"), F.lit(0).cast("bigint")).alias("items"),
-        F.coalesce(F.col("revenue"), ZERO).alias("revenue"),
+        F.coalesce(F.col("revenue"), _zero()).alias("revenue"),
     )
 
 
@@ -216,7 +219,7 @@ def order_report(orders: DataFrame, customers: DataFrame, facts: DataFrame,
         .join(seg_cols, "customer_unique_id", "left")
     )
     return joined.withColumn(
-        "total_payment_value", F.coalesce(F.col("total_payment_value"), ZERO)
+        "total_payment_value", F.coalesce(F.col("total_payment_value"), _zero())
     ).select(*REPORT_COLUMNS)
 
 
