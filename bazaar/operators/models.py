@@ -8,7 +8,7 @@ never has to fit in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +50,18 @@ def order_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(orders: DataFrame, rollup: DataFrame) -> DataFrame:
-    """One row per staged order with item totals, order value and freight share."""
-    joined = orders.select("order_id", "customer_id", "order_status", "ordered_at").join(
-        rollup, "order_id", "left"
-    )
+def with_item_totals(orders: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Staged orders (all columns) with item totals, order value and freight share.
+
+    The fact table, the customer dimension and the report are all
+    projections of this one join, so their plans share its shuffles.
+    """
+    joined = orders.join(rollup, "order_id", "left")
     total_price = F.coalesce(F.col("total_price"), _zero())
     total_freight = F.coalesce(F.col("total_freight"), _zero())
     value = (total_price + total_freight).cast(MONEY)
     return joined.select(
-        "order_id", "customer_id", "order_status", "ordered_at",
+        *orders.columns,
         F.coalesce(F.col("total_items"), F.lit(0).cast("bigint")).alias("total_items"),
         total_price.alias("total_price"),
         total_freight.alias("total_freight"),
@@ -69,6 +71,15 @@ def order_facts(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     )
 
 
+FACT_COLUMNS = ("order_id", "customer_id", "order_status", "ordered_at", "total_items", "total_price",
+                "total_freight", "total_order_value", "primary_category", "freight_pct_of_order")
+
+
+def order_facts(orders: DataFrame, rollup: DataFrame) -> DataFrame:
+    """One row per staged order with item totals, order value and freight share."""
+    return with_item_totals(orders, rollup).select(*FACT_COLUMNS)
+
+
 def delivery_columns(fast_days: int = 7, normal_days: int = 14) -> list:
     """The four delivery columns, as expressions over a staged order row."""
     days = F.datediff(F.to_date("delivered_at"), F.to_date("ordered_at"))
@@ -191,89 +202,121 @@ REPORT_COLUMNS = (
 )
 
 
-def order_report(orders: DataFrame, customers: DataFrame, facts: DataFrame,
-                 customer_dim: DataFrame, payment_dim: DataFrame,
-                 fast_days: int = 7, normal_days: int = 14) -> DataFrame:
+def order_report(facts: DataFrame, customers: DataFrame, customer_dim: DataFrame,
+                 payment_dim: DataFrame, fast_days: int = 7, normal_days: int = 14) -> DataFrame:
     """The one-row-per-order report: every join is many-to-one on a unique key.
 
-    Delivery and calendar columns are computed in place on the order rows;
-    facts and payments join on ``order_id``, the customer row on
-    ``customer_id`` and the person's segment on ``customer_unique_id``.
+    ``facts`` are staged orders with item totals (:func:`with_item_totals`).
+    Delivery and calendar columns are computed in place; payments join on
+    ``order_id``, the customer row on ``customer_id`` and the person's
+    segment on ``customer_unique_id``.
     """
-    base = orders.select(
-        "order_id", "customer_id", "order_status", "ordered_at", "approved_at", "shipped_at",
-        "delivered_at", "estimated_delivery_at", "is_delivered", "is_canceled",
-        *delivery_columns(fast_days, normal_days), *calendar_columns(),
-    )
-    fact_cols = facts.select(
-        "order_id", "total_items", "total_price", "total_freight", "total_order_value",
-        "primary_category", "freight_pct_of_order",
-    )
     pay_cols = payment_dim.select("order_id", "total_payment_value", "primary_payment_type")
     cust_cols = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     seg_cols = customer_dim.select("customer_unique_id", "customer_segment")
     joined = (
-        base.join(fact_cols, "order_id", "left")
-        .join(pay_cols, "order_id", "left")
+        facts.join(pay_cols, "order_id", "left")
         .join(cust_cols, "customer_id", "left")
         .join(seg_cols, "customer_unique_id", "left")
     )
-    return joined.withColumn(
-        "total_payment_value", F.coalesce(F.col("total_payment_value"), _zero())
-    ).select(*REPORT_COLUMNS)
+    return joined.select(
+        "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
+        "customer_segment", "order_status", "ordered_at", "approved_at", "shipped_at",
+        "delivered_at", "estimated_delivery_at", "is_delivered", "is_canceled",
+        *delivery_columns(fast_days, normal_days),
+        "total_items", "total_price", "total_freight", "total_order_value", "primary_category",
+        "primary_payment_type",
+        F.coalesce(F.col("total_payment_value"), _zero()).alias("total_payment_value"),
+        "freight_pct_of_order", *calendar_columns(),
+    )
 
 
-@dataclass
 class ReportModels:
-    """Every staged and modelled DataFrame of one report build, all lazy."""
-
-    stg_orders: DataFrame
-    stg_customers: DataFrame
-    stg_order_items: DataFrame
-    stg_order_payments: DataFrame
-    stg_products: DataFrame
-    stg_sellers: DataFrame
-    item_rollup: DataFrame
-    fct_shop_orders: DataFrame
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    dim_sellers: DataFrame
-    dim_payments: DataFrame
-    rpt_orders: DataFrame
+    """Every staged and modelled DataFrame of one report build.
+
+    Each table's plan is built on first use and kept, so a query that needs
+    only the report never builds the plans of the other dimensions.
+    """
+
+    def __init__(self, raw, fast_days: int = 7, normal_days: int = 14,
+                 repeat_from: int = 2, loyal_from: int = 3):
+        self._raw = raw
+        self._params = (fast_days, normal_days, repeat_from, loyal_from)
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return staging.stage_orders(self._raw["shop_orders"])
+
+    @cached_property
+    def stg_customers(self) -> DataFrame:
+        return staging.stage_customers(self._raw["shop_customers"])
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        return staging.stage_order_items(self._raw["order_lines"])
+
+    @cached_property
+    def stg_order_payments(self) -> DataFrame:
+        return staging.stage_order_payments(self._raw["order_payments"])
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return staging.stage_products(self._raw["products"], self._raw["category_translation"])
+
+    @cached_property
+    def stg_sellers(self) -> DataFrame:
+        return staging.stage_sellers(self._raw["sellers"])
+
+    @cached_property
+    def item_rollup(self) -> DataFrame:
+        return order_item_rollup(self.stg_order_items, self.stg_products)
+
+    @cached_property
+    def enriched_orders(self) -> DataFrame:
+        return with_item_totals(self.stg_orders, self.item_rollup)
+
+    @cached_property
+    def fct_shop_orders(self) -> DataFrame:
+        return self.enriched_orders.select(*FACT_COLUMNS)
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        _, _, repeat_from, loyal_from = self._params
+        return customer_dimension(self.stg_orders, self.stg_customers, self.enriched_orders,
+                                  repeat_from, loyal_from)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return product_dimension(self.stg_products, self.stg_order_items)
+
+    @cached_property
+    def dim_sellers(self) -> DataFrame:
+        return seller_dimension(self.stg_sellers, self.stg_order_items)
+
+    @cached_property
+    def dim_payments(self) -> DataFrame:
+        return payment_dimension(self.stg_order_payments)
+
+    @cached_property
+    def rpt_orders(self) -> DataFrame:
+        fast_days, normal_days, _, _ = self._params
+        return order_report(self.enriched_orders, self.stg_customers, self.dim_customers,
+                            self.dim_payments, fast_days, normal_days)
+
+    TABLE_NAMES = ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
+                   "stg_products", "stg_sellers", "fct_shop_orders", "dim_customers",
+                   "dim_products", "dim_sellers", "dim_payments", "rpt_orders")
 
     def tables(self) -> dict[str, DataFrame]:
         """The twelve tables a build publishes, by table name."""
-        names = ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
-                 "stg_products", "stg_sellers", "fct_shop_orders", "dim_customers",
-                 "dim_products", "dim_sellers", "dim_payments", "rpt_orders")
-        return {n: getattr(self, n) for n in names}
+        return {n: getattr(self, n) for n in self.TABLE_NAMES}
 
 
-def build_report_models(raw: dict[str, DataFrame] | object, fast_days: int = 7,
-                        normal_days: int = 14, repeat_from: int = 2,
+def build_report_models(raw, fast_days: int = 7, normal_days: int = 14, repeat_from: int = 2,
                         loyal_from: int = 3) -> ReportModels:
     """Stage the seven order-domain feeds and model them, lazily.
 
     ``raw`` maps table names to raw DataFrames (a dict or
     :class:`bazaar.sources.tables.RawTables`).
     """
-    stg_orders = staging.stage_orders(raw["shop_orders"])
-    stg_customers = staging.stage_customers(raw["shop_customers"])
-    stg_items = staging.stage_order_items(raw["order_lines"])
-    stg_payments = staging.stage_order_payments(raw["order_payments"])
-    stg_products = staging.stage_products(raw["products"], raw["category_translation"])
-    stg_sellers = staging.stage_sellers(raw["sellers"])
-    rollup = order_item_rollup(stg_items, stg_products)
-    facts = order_facts(stg_orders, rollup)
-    dim_customers = customer_dimension(stg_orders, stg_customers, facts, repeat_from, loyal_from)
-    dim_payments = payment_dimension(stg_payments)
-    rpt = order_report(stg_orders, stg_customers, facts, dim_customers, dim_payments,
-                       fast_days, normal_days)
-    return ReportModels(
-        stg_orders=stg_orders, stg_customers=stg_customers, stg_order_items=stg_items,
-        stg_order_payments=stg_payments, stg_products=stg_products, stg_sellers=stg_sellers,
-        item_rollup=rollup, fct_shop_orders=facts,
-        dim_customers=dim_customers, dim_products=product_dimension(stg_products, stg_items),
-        dim_sellers=seller_dimension(stg_sellers, stg_items), dim_payments=dim_payments,
-        rpt_orders=rpt,
-    )
+    return ReportModels(raw, fast_days, normal_days, repeat_from, loyal_from)

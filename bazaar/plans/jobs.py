@@ -56,7 +56,9 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     s = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     rollup = MO.order_item_rollup(s["stg_order_items"], s["stg_products"])
-    facts_path = publish(MO.order_facts(s["stg_orders"], rollup), target, "fct_shop_orders")
+    enriched_path = write_version(MO.with_item_totals(s["stg_orders"], rollup), target, "orders_enriched")
+    enriched = spark.read.parquet(enriched_path)
+    facts_path = publish(enriched.select(*MO.FACT_COLUMNS), target, "fct_shop_orders")
     facts = spark.read.parquet(facts_path)
     models = {
         "dim_customers": MO.customer_dimension(s["stg_orders"], s["stg_customers"], facts,
@@ -69,8 +71,7 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     for name, df in models.items():
         paths[name] = publish(df, target, name)
 
-    rpt = MO.order_report(s["stg_orders"], s["stg_customers"], facts,
-                          spark.read.parquet(paths["dim_customers"]),
+    rpt = MO.order_report(enriched, s["stg_customers"], spark.read.parquet(paths["dim_customers"]),
                           spark.read.parquet(paths["dim_payments"]), fast_days, normal_days)
     if publish_report:
         paths["rpt_orders"] = publish(rpt, target, "rpt_orders", REPORT_PARTITIONS)

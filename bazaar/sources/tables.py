@@ -23,11 +23,11 @@ def table_path(folder: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one landed table with its declared column list and types."""
-    df = spark.read.parquet(table_path(folder, name))
     schema = RAW_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(folder, name))
+    # The declared schema spares a footer read per file to infer it.
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 class RawTables:
@@ -40,9 +40,12 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.folder, name)
+        if name not in self._scans:
+            self._scans[name] = read_raw(self.spark, self.folder, name)
+        return self._scans[name]
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or ``None`` when it is missing or unreadable."""
