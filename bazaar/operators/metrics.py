@@ -229,14 +229,55 @@ OVERVIEW_COLUMNS = ("panel", "group_key", "orders", "revenue", "avg_value", "avg
                     "delivery_rate", "retention_rate")
 
 
-def _panel(df: DataFrame, panel: str, key: Column, orders: str, revenue: str | None = None,
-           avg_value: str | None = None, avg_days: str | None = None) -> DataFrame:
-    def opt(name, typ):
-        return (F.col(name) if name else F.lit(None)).cast(typ)
-    return df.select(
-        F.lit(panel).alias("panel"), key.cast("string").alias("group_key"),
-        F.col(orders).cast("bigint").alias("orders"), opt(revenue, MONEY).alias("revenue"),
-        opt(avg_value, MONEY).alias("avg_value"), opt(avg_days, RATE).alias("avg_days"),
+# The grouped panels of the overview: name, group columns, and how many
+# groups it shows (None for all).
+OVERVIEW_PANELS = (
+    ("trend", ("order_year", "order_month_num"), None),
+    ("segments", ("customer_segment",), None),
+    ("states", ("customer_state",), 10),
+    ("delivery", ("delivery_speed_tier",), None),
+    ("payments", ("primary_payment_type",), None),
+    ("categories", ("primary_category",), 12),
+    ("weekdays", ("order_day_of_week",), None),
+)
+
+
+def overview_panels(sliced: DataFrame) -> DataFrame:
+    """The seven grouped overview panels from one aggregate over the slice.
+
+    ``groupingSets`` reads the slice once and aggregates every panel's
+    groups together; ``grouping_id`` tells the panels apart.  The top-k cut
+    of states and categories then runs over the few aggregated rows.
+    """
+    keys = list(dict.fromkeys(c for _, cols, _ in OVERVIEW_PANELS for c in cols))
+    n = len(keys)
+    gid_of = {name: sum(1 << (n - 1 - i) for i, k in enumerate(keys) if k not in cols)
+              for name, cols, _ in OVERVIEW_PANELS}
+    days = F.when(F.col("is_delivered"), F.col("days_to_deliver"))
+    agg = sliced.groupingSets([list(cols) for _, cols, _ in OVERVIEW_PANELS], *keys).agg(
+        _orders().alias("orders"), _revenue().alias("revenue"),
+        _mean(F.col("total_order_value"), 2, MONEY).alias("avg_value"),
+        _mean(days, 1, RATE).alias("avg_days"), F.grouping_id().alias("gid"))
+    panel = F.create_map(*[x for name, gid in gid_of.items() for x in (F.lit(gid), F.lit(name))])[F.col("gid")]
+    key = F.col("gid")
+    group_key = F.lit(None).cast("string")
+    for name, cols, _ in OVERVIEW_PANELS:
+        text = (period_label(F.col(cols[0]), F.col(cols[1])) if len(cols) == 2
+                else F.col(cols[0]).cast("string"))
+        group_key = F.when(key == gid_of[name], text).otherwise(group_key)
+    rows = agg.select(panel.alias("panel"), group_key.alias("group_key"), "orders", "revenue",
+                      "avg_value", "avg_days").where(F.col("group_key").isNotNull())
+    limited = {name: k for name, _, k in OVERVIEW_PANELS if k}
+    rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("revenue"), F.asc("group_key")))
+    limit = F.create_map(*[x for name, k in limited.items() for x in (F.lit(name), F.lit(k))])[F.col("panel")]
+    ranked = rows.withColumn("rank_", F.when(F.col("panel").isin(*limited), rank))
+    kept = ranked.where(F.col("rank_").isNull() | (F.col("rank_") <= limit))
+    p = F.col("panel")
+    return kept.select(
+        "panel", "group_key", "orders",
+        F.when(p.isin("delivery", "weekdays"), F.lit(None)).otherwise(F.col("revenue")).cast(MONEY).alias("revenue"),
+        F.when(p == "categories", F.col("avg_value")).cast(MONEY).alias("avg_value"),
+        F.when(p == "states", F.col("avg_days")).cast(RATE).alias("avg_days"),
         F.lit(None).cast(RATE).alias("delivery_rate"), F.lit(None).cast(RATE).alias("retention_rate"),
     )
 
@@ -245,8 +286,9 @@ def business_overview(rpt: DataFrame, period=ALL, segment=ALL, state=ALL,
                       category=ALL) -> DataFrame:
     """All eight overview panels of one slice as one long result.
 
-    The slice is filtered once (pushed into the report scan); each panel is a
-    small aggregate of it, and the union is a handful of rows.
+    The slice filter is pushed into the report scan; the headline row is a
+    global aggregate (present even for an empty slice) and the seven
+    grouped panels come from one grouping-sets aggregate.
     """
     s = order_slice(rpt, period, segment, state, category)
     kpis = business_kpis(s).select(
@@ -255,25 +297,9 @@ def business_overview(rpt: DataFrame, period=ALL, segment=ALL, state=ALL,
         F.col("avg_order_value").alias("avg_value"), F.col("avg_delivery_days").alias("avg_days"),
         "delivery_rate", "retention_rate",
     )
-    panels = [
-        kpis,
-        _panel(revenue_trend(s), "trend", period_label(F.col("order_year"), F.col("order_month_num")),
-               "orders", "revenue"),
-        _panel(segment_breakdown(s), "segments", F.col("customer_segment"), "orders", "revenue"),
-        _panel(top_states(s), "states", F.col("customer_state"), "orders", "revenue",
-               avg_days="avg_delivery"),
-        _panel(delivery_breakdown(s), "delivery", F.col("delivery_speed_tier"), "orders"),
-        _panel(payment_breakdown(s), "payments", F.col("primary_payment_type"), "orders", "revenue"),
-        _panel(top_categories(s), "categories", F.col("primary_category"), "orders", "revenue",
-               avg_value="avg_order_value"),
-        _panel(orders_by_weekday(s), "weekdays", F.col("order_day_of_week"), "orders"),
-    ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
     params = [F.lit(str(v)).alias(n) for n, v in
               (("period", period), ("segment", segment), ("state", state), ("category", category))]
-    return out.select(*OVERVIEW_COLUMNS, *params)
+    return kpis.unionByName(overview_panels(s)).select(*OVERVIEW_COLUMNS, *params)
 
 
 # ---- daily report -------------------------------------------------------------------------

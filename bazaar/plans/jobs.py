@@ -25,7 +25,8 @@ from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
 from bazaar.schemas import RUN_LOG
 from bazaar.sources.activity import append_activity
-from bazaar.sources.published import commit_version, publish, read_published, write_version
+from bazaar.sources.published import (commit_version, commit_versions, publish, read_published,
+                                      write_version)
 from bazaar.sources.tables import RawTables, workspace
 
 REPORT_PARTITIONS = ("order_year",)
@@ -39,9 +40,10 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
 
     Layer by layer: the six staged tables are written first and read back,
     then the fact and dimension tables, then the report, partitioned by
-    ``order_year`` so that year slices prune files.  With
-    ``publish_report=False`` the report is written but not published, and
-    its path is returned under ``"rpt_orders"`` for a caller to validate.
+    ``order_year`` so that year slices prune files.  All tables are published
+    together at the end, so readers never see a mix of two builds.  With
+    ``publish_report=False`` the report is written but left unpublished for a
+    caller to validate; its path is returned under ``"rpt_orders"``.
     """
     spark = raw["shop_orders"].sparkSession
     staged = {
@@ -52,31 +54,28 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
         "stg_products": ST.stage_products(raw["products"], raw["category_translation"]),
         "stg_sellers": ST.stage_sellers(raw["sellers"]),
     }
-    paths = {name: publish(df, target, name) for name, df in staged.items()}
+    paths = {name: write_version(df, target, name) for name, df in staged.items()}
     s = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     rollup = MO.order_item_rollup(s["stg_order_items"], s["stg_products"])
     enriched_path = write_version(MO.with_item_totals(s["stg_orders"], rollup), target, "orders_enriched")
     enriched = spark.read.parquet(enriched_path)
-    facts_path = publish(enriched.select(*MO.FACT_COLUMNS), target, "fct_shop_orders")
-    facts = spark.read.parquet(facts_path)
     models = {
-        "dim_customers": MO.customer_dimension(s["stg_orders"], s["stg_customers"], facts,
+        "fct_shop_orders": enriched.select(*MO.FACT_COLUMNS),
+        "dim_customers": MO.customer_dimension(s["stg_orders"], s["stg_customers"], enriched,
                                                repeat_from, loyal_from),
         "dim_products": MO.product_dimension(s["stg_products"], s["stg_order_items"]),
         "dim_sellers": MO.seller_dimension(s["stg_sellers"], s["stg_order_items"]),
         "dim_payments": MO.payment_dimension(s["stg_order_payments"]),
     }
-    paths["fct_shop_orders"] = facts_path
     for name, df in models.items():
-        paths[name] = publish(df, target, name)
+        paths[name] = write_version(df, target, name)
 
     rpt = MO.order_report(enriched, s["stg_customers"], spark.read.parquet(paths["dim_customers"]),
                           spark.read.parquet(paths["dim_payments"]), fast_days, normal_days)
-    if publish_report:
-        paths["rpt_orders"] = publish(rpt, target, "rpt_orders", REPORT_PARTITIONS)
-    else:
-        paths["rpt_orders"] = write_version(rpt, target, "rpt_orders", REPORT_PARTITIONS)
+    paths["rpt_orders"] = write_version(rpt, target, "rpt_orders", REPORT_PARTITIONS)
+    ready = dict(paths) if publish_report else {k: v for k, v in paths.items() if k != "rpt_orders"}
+    commit_versions(spark, target, ready)
     return paths
 
 

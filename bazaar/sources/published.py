@@ -38,10 +38,17 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: Sequence[st
 
 def commit_version(spark: SparkSession, root: str, name: str, path: str) -> None:
     """Make a written version the current one by appending it to the publication log."""
+    commit_versions(spark, root, {name: path})
+
+
+def commit_versions(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Publish several written versions at once: one append of one log file.
+
+    Readers switch from the old to the new versions of all the tables together.
+    """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version = path.rstrip("/").rsplit("version-", 1)[-1]
-    entry = spark.createDataFrame([(name, version, path, now)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+    rows = [(name, path.rstrip("/").rsplit("version-", 1)[-1], path, now) for name, path in paths.items()]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
