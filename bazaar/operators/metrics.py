@@ -33,8 +33,14 @@ def slice_condition(period=ALL, segment=ALL, state=ALL, category=ALL) -> Column:
     cond = F.lit(True)
     if not _is_all(period):
         text = str(period)
-        if text.isdigit() and text.isascii():
-            cond = cond & (F.col("order_year") == F.lit(int(text)))
+        if text.isdigit() and text.isascii() and 1 <= int(text) <= 9999:
+            year = int(text)
+            # The equivalent purchase-time range lets Parquet skip row groups
+            # even where the year is computed rather than a partition column.
+            cond = (cond & (F.col("order_year") == F.lit(year))
+                    & (F.col("ordered_at") >= F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")))
+            if year < 9999:
+                cond = cond & (F.col("ordered_at") < F.lit(f"{year + 1:04d}-01-01 00:00:00").cast("timestamp_ntz"))
         else:
             cond = cond & F.lit(False)
     for column, value in (("customer_segment", segment), ("customer_state", state),

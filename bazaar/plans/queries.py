@@ -20,7 +20,7 @@ from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
 from bazaar.schemas import ORDER_DOMAIN_TABLES, RAW_SCHEMAS
-from bazaar.sources.tables import RawTables
+from bazaar.sources.tables import RawTables, workspace
 
 
 def raw_tables(spark: SparkSession, source: str) -> RawTables:
@@ -31,8 +31,26 @@ def report_models(spark: SparkSession, source: str) -> MO.ReportModels:
     return MO.build_report_models(raw_tables(spark, source))
 
 
+REPORT_SOURCE_SETTING = "bazaar.report.source"
+
+
 def report(spark: SparkSession, source: str) -> DataFrame:
-    """The order report, built lazily from the raw feeds."""
+    """The order report of ``source``.
+
+    By default it is built lazily from the raw feeds, so every query is
+    self-contained.  With the session setting ``bazaar.report.source`` set to
+    ``published``, queries read the report last published by
+    :func:`bazaar.plans.jobs.order_report_build` for this source instead:
+    a partitioned Parquet table where year slices prune partitions and the
+    other slice filters reach the scan.  Without a published report the lazy
+    build is used.
+    """
+    if spark.conf.get(REPORT_SOURCE_SETTING, "raw") == "published":
+        from bazaar.plans.jobs import published_report
+
+        published = published_report(spark, f"{workspace(spark, source)}/shop")
+        if published is not None:
+            return published
     return report_models(spark, source).rpt_orders
 
 
