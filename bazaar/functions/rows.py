@@ -18,3 +18,26 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.join(f.withColumn(key, F.lit(0)), key)
     return out.drop(key)
+
+
+def left_join_on_nullable(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                          spread_by: str) -> DataFrame:
+    """Left join on a key that may be null on the left, without a null hot spot.
+
+    A plain left join sends every null-key row to the one shuffle partition of
+    the null hash.  Here the join key is the pair (key is null, key or
+    ``spread_by``): null-key rows carry their own ``spread_by`` value, so they
+    spread over all partitions, and their ``True`` flag matches no right row,
+    so they come out with nulls on the right exactly as in a left join.
+    """
+    flag, value = "_key_is_null", "_key_or_spread"
+    l = left.withColumns({
+        flag: F.col(left_key).isNull(),
+        value: F.coalesce(F.col(left_key).cast("string"), F.col(spread_by).cast("string")),
+    })
+    r = right.where(F.col(right_key).isNotNull()).withColumns({
+        flag: F.lit(False), value: F.col(right_key).cast("string"),
+    })
+    if right_key in left.columns:
+        r = r.drop(right_key)
+    return l.join(r, [flag, value], "left").drop(flag, value)

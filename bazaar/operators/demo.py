@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions.rows import left_join_on_nullable
+
 MONEY = "decimal(18,2)"
 
 FACT_COLUMNS = ("order_id", "order_date", "order_amount", "status", "is_completed",
@@ -21,7 +23,7 @@ def demo_order_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     cust = customers.select(
         F.col("customer_id").alias("c_id"), F.col("full_name").alias("customer_name"),
         F.col("email").alias("customer_email"), "customer_since")
-    joined = orders.join(cust, orders["customer_id"] == cust["c_id"], "left")
+    joined = left_join_on_nullable(orders, cust, "customer_id", "c_id", "order_id")
     return joined.select(*FACT_COLUMNS)
 
 

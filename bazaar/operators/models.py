@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import ratio_half_up
+from bazaar.functions.rows import left_join_on_nullable
 from bazaar.operators import staging
 
 MONEY = "decimal(18,2)"
@@ -45,9 +46,8 @@ def order_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = products.select(
         F.col("product_id").alias("top_product_id"), F.col("category_english").alias("primary_category")
     )
-    return per_order.join(catalogue, "top_product_id", "left").select(
-        "order_id", "total_items", "total_price", "total_freight", "primary_category"
-    )
+    joined = left_join_on_nullable(per_order, catalogue, "top_product_id", "top_product_id", "order_id")
+    return joined.select("order_id", "total_items", "total_price", "total_freight", "primary_category")
 
 
 def with_item_totals(orders: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -214,11 +214,10 @@ def order_report(facts: DataFrame, customers: DataFrame, customer_dim: DataFrame
     pay_cols = payment_dim.select("order_id", "total_payment_value", "primary_payment_type")
     cust_cols = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     seg_cols = customer_dim.select("customer_unique_id", "customer_segment")
-    joined = (
-        facts.join(pay_cols, "order_id", "left")
-        .join(cust_cols, "customer_id", "left")
-        .join(seg_cols, "customer_unique_id", "left")
-    )
+    with_customer = facts.join(pay_cols, "order_id", "left").join(cust_cols, "customer_id", "left")
+    # Orders without a person all share the null key; spread them by order id.
+    joined = left_join_on_nullable(with_customer, seg_cols, "customer_unique_id",
+                                   "customer_unique_id", "order_id")
     return joined.select(
         "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
         "customer_segment", "order_status", "ordered_at", "approved_at", "shipped_at",
