@@ -550,3 +550,47 @@ def approx_buyers_by_state(rpt: DataFrame, rsd: float = 0.01) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.approx_count_distinct("customer_unique_id", rsd).alias("buyers")))
     return agg.select("customer_state", "orders", F.least("buyers", "orders").alias("buyers"))
+
+
+def seller_state_flows(items: DataFrame, sellers: DataFrame, rpt: DataFrame) -> DataFrame:
+    """Delivered orders, items, item revenue and mean delivery days per (seller state, customer state).
+
+    Items first collapse to one row per (seller, order), so the seller with a
+    tenth of all items meets the seller table once per order, not once per
+    item; an order shipped by two sellers of one state counts once for that
+    pair.  Only pairs with both states known are reported.
+    """
+    per_seller_order = (items.where(F.col("seller_id").isNotNull())
+                        .groupBy("seller_id", "order_id")
+                        .agg(F.count(F.lit(1)).alias("items"),
+                             F.sum(F.coalesce(F.col("price"), F.lit(0))).alias("item_revenue")))
+    located = per_seller_order.join(sellers.select("seller_id", "seller_state"), "seller_id")
+    done = delivered(rpt).select("order_id", "customer_state", "days_to_deliver")
+    per_pair_order = (located.join(done, "order_id")
+                      .where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull())
+                      .groupBy("seller_state", "customer_state", "order_id")
+                      .agg(F.sum("items").alias("items"), F.sum("item_revenue").alias("item_revenue"),
+                           F.max("days_to_deliver").alias("days_to_deliver")))
+    return per_pair_order.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("items").cast("bigint").alias("items"),
+        F.sum("item_revenue").cast(MONEY).alias("item_revenue"),
+        _mean(F.col("days_to_deliver"), 1, RATE).alias("avg_days"),
+    )
+
+
+def payment_installment_profile(payments: DataFrame) -> DataFrame:
+    """Payments, paid orders, value and mean value per payment type and installment count.
+
+    Distinct orders come from a two-level aggregate (first per type,
+    installments and order), which combines map-side like the totals.
+    """
+    per_order = payments.groupBy("payment_type", "payment_installments", "order_id").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.coalesce(F.col("payment_value"), F.lit(0))).alias("value"))
+    return per_order.groupBy("payment_type", "payment_installments").agg(
+        F.sum("payments").cast("bigint").alias("payments"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("value").cast(MONEY).alias("total_value"),
+        ratio_half_up(F.sum("value"), F.sum("payments"), 2, MONEY).alias("avg_payment_value"),
+    )

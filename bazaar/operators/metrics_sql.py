@@ -206,3 +206,23 @@ FROM (SELECT seller_id, order_id, sum(coalesce(price, 0)) AS rev FROM stg_order_
       WHERE seller_id IS NOT NULL GROUP BY 1, 2) i
 JOIN rpt r ON r.order_id = i.order_id AND r.is_delivered
 GROUP BY i.seller_id""")
+
+SELLER_STATE_FLOWS_SQL = with_report(f"""
+SELECT seller_state, customer_state, count(*) AS orders, CAST(sum(items) AS BIGINT) AS items,
+       CAST(sum(rev) AS DECIMAL(18,2)) AS item_revenue,
+       CAST({half_up('sum(days_to_deliver)', 'count(days_to_deliver)', 1)} AS DECIMAL(9,1)) AS avg_days
+FROM (
+  SELECT s.seller_state, r.customer_state, i.order_id, count(*) AS items, sum(coalesce(i.price, 0)) AS rev,
+         max(r.days_to_deliver) AS days_to_deliver
+  FROM stg_order_items i
+  JOIN stg_sellers s ON s.seller_id = i.seller_id
+  JOIN rpt r ON r.order_id = i.order_id AND r.is_delivered
+  WHERE s.seller_state IS NOT NULL AND r.customer_state IS NOT NULL
+  GROUP BY 1, 2, 3)
+GROUP BY 1, 2""")
+
+PAYMENT_INSTALLMENT_PROFILE_SQL = with_report(f"""
+SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       CAST(sum(coalesce(payment_value, 0)) AS DECIMAL(18,2)) AS total_value,
+       CAST({half_up('sum(coalesce(payment_value, 0))', 'count(*)', 2)} AS DECIMAL(18,2)) AS avg_payment_value
+FROM stg_order_payments GROUP BY 1, 2""")

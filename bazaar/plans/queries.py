@@ -523,3 +523,12 @@ ADHOC_EXAMPLE_SQL = (
 
 def adhoc_sql(spark, source, sql: str = ADHOC_EXAMPLE_SQL, args: dict | None = None):
     return run_sql(spark, source, sql, args)
+
+
+def seller_state_flows(spark, source):
+    m = report_models(spark, source)
+    return M.seller_state_flows(m.stg_order_items, m.stg_sellers, m.rpt_orders)
+
+
+def payment_installment_profile(spark, source):
+    return M.payment_installment_profile(report_models(spark, source).stg_order_payments)

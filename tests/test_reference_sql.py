@@ -56,6 +56,8 @@ PAIRS = [
     (Q.run_history, HS.RUN_HISTORY_SQL), (Q.recent_activity, HS.RECENT_ACTIVITY_SQL),
     (Q.run_health_score, HS.RUN_HEALTH_SCORE_SQL), (Q.threshold_check, HS.THRESHOLD_CHECK_SQL),
     (Q.latest_run_per_job, HS.LATEST_RUN_PER_JOB_SQL),
+    (Q.seller_state_flows, XS.SELLER_STATE_FLOWS_SQL),
+    (Q.payment_installment_profile, XS.PAYMENT_INSTALLMENT_PROFILE_SQL),
 ]
 
 
