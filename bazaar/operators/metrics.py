@@ -347,44 +347,66 @@ def delivered_totals(rpt: DataFrame) -> DataFrame:
     )
 
 
-def counts_array(counts: DataFrame, column: str) -> DataFrame:
-    """One row holding ``(value, count)`` pairs in count-descending, value-ascending order.
+# The daily report's count lists: output name, column, and whether only
+# delivered orders count.
+DAILY_COUNT_LISTS = (
+    ("status_counts", "order_status", False),
+    ("tier_counts", "delivery_speed_tier", True),
+    ("segment_counts", "customer_segment", False),
+    ("payment_counts", "primary_payment_type", False),
+)
+
 
-    The input is already one row per distinct value, so the array is as long
-    as the value domain of one column.
+def count_lists(rpt: DataFrame) -> DataFrame:
+    """One row with a ``(value, count)`` array per daily count list.
+
+    A single ``groupingSets`` aggregate counts all four columns in one pass;
+    each array is then built from that column's groups (as many as the column
+    has distinct values), most frequent first, ties by value with null first.
     """
-    pairs = F.sort_array(F.collect_list(F.struct(
-        (-F.col("count")).alias("neg"), F.col(column).cast("string").alias("value"),
-        F.col("count").alias("count"))))
-    return counts.agg(F.transform(pairs, lambda p: F.struct(
-        p["value"].alias("value"), p["count"].alias("count"))).alias("pairs"))
+    cols = [c for _, c, _ in DAILY_COUNT_LISTS]
+    n = len(cols)
+    grouped = rpt.groupingSets([[c] for c in cols], *cols).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_delivered")).alias("delivered_rows"),
+        F.grouping_id().alias("gid"))
+    lists = []
+    for name, col, delivered_only in DAILY_COUNT_LISTS:
+        gid = sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c != col)
+        count = F.col("delivered_rows") if delivered_only else F.col("rows")
+        entry = F.when((F.col("gid") == gid) & (count > 0), F.struct(
+            (-count).alias("neg"), F.col(col).cast("string").alias("value"), count.alias("count")))
+        ordered = F.sort_array(F.collect_list(entry))
+        lists.append(F.transform(ordered, lambda p: F.struct(
+            p["value"].alias("value"), p["count"].alias("count"))).alias(name))
+    return grouped.agg(*lists)
 
 
 def daily_report_stats(rpt: DataFrame, checks: DataFrame) -> DataFrame:
-    """The daily report's statistics in one row; ``checks`` are suite results."""
+    """The daily report's statistics in one row; ``checks`` are suite results.
+
+    Three passes over the report: one global aggregate for the counters and
+    delivered totals, one grouping-sets aggregate for the four count lists,
+    and the suite's own aggregate behind ``checks``.
+    """
+    value = F.when(F.col("is_delivered"), F.col("total_order_value"))
+    days = F.when(F.col("is_delivered"), F.col("days_to_deliver"))
     head = rpt.agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(F.col("order_id").isNull()).alias("null_order_ids"),
         F.count_if(F.col("customer_id").isNull()).alias("null_customer_ids"),
+        F.coalesce(F.sum(value).cast(MONEY), F.lit(0).cast(MONEY)).alias("delivered_revenue"),
+        F.coalesce(_mean(value, 2, MONEY), F.lit(0).cast(MONEY)).alias("avg_order_value"),
+        F.coalesce(_mean(days, 1, RATE), F.lit(0).cast(RATE)).alias("avg_delivery_days"),
         F.max("ordered_at").alias("latest_order_at"),
     )
-    totals = delivered_totals(rpt)
-    arrays = [
-        counts_array(status_counts(rpt), "order_status").withColumnRenamed("pairs", "status_counts"),
-        counts_array(delivered_tier_counts(rpt), "delivery_speed_tier")
-        .withColumnRenamed("pairs", "tier_counts"),
-        counts_array(segment_counts(rpt), "customer_segment").withColumnRenamed("pairs", "segment_counts"),
-        counts_array(payment_counts(rpt), "primary_payment_type")
-        .withColumnRenamed("pairs", "payment_counts"),
-    ]
     verdicts = checks.agg(F.count_if(F.col("success")).cast("int").alias("checks_passed"),
                           F.count(F.lit(1)).cast("int").alias("checks_total"))
-    row = side_by_side(head, totals, *arrays, verdicts)
+    row = side_by_side(head, count_lists(rpt), verdicts)
     return row.select(
-        "total_orders", "null_order_ids", "null_customer_ids",
-        F.col("delivered_revenue"), "avg_order_value", "avg_delivery_days", "latest_order_at",
-        "status_counts", "tier_counts", "segment_counts", "payment_counts",
-        "checks_passed", "checks_total", (F.col("null_order_ids") > 0).alias("has_issues"),
+        "total_orders", "null_order_ids", "null_customer_ids", "delivered_revenue", "avg_order_value",
+        "avg_delivery_days", "latest_order_at", "status_counts", "tier_counts", "segment_counts",
+        "payment_counts", "checks_passed", "checks_total",
+        (F.col("null_order_ids") > 0).alias("has_issues"),
     )
 
 

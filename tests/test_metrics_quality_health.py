@@ -200,3 +200,17 @@ def test_category_labels(spark):
     df = spark.createDataFrame([("cama_mesa_banho",), (None,), ("informatica_acessorios_extra",)], "c string")
     got = [r[0] for r in df.select(category_label(F.col("c"))).collect()]
     assert got == ["Cama Mesa Banho", "Unknown", "Informatica Acessori"]
+
+
+def test_daily_report_stats_equal_their_parts(spark, data_dir):
+    rpt = QQ.report(spark, f"{data_dir}/odd")
+    row = M.daily_report_stats(rpt, Q.validate(rpt, Q.report_suite())).first()
+    parts = {"status_counts": M.status_counts(rpt), "tier_counts": M.delivered_tier_counts(rpt),
+             "segment_counts": M.segment_counts(rpt), "payment_counts": M.payment_counts(rpt)}
+    for name, df in parts.items():
+        want = [(r[0], r[1]) for r in df.collect()]
+        assert [(p["value"], p["count"]) for p in row[name]] == want, name
+    totals = M.delivered_totals(rpt).first()
+    assert row["delivered_revenue"] == totals["delivered_revenue"]
+    assert row["avg_delivery_days"] == totals["avg_delivery_days"]
+    assert row["total_orders"] == rpt.count() and row["checks_total"] == 13
