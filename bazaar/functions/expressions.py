@@ -80,3 +80,19 @@ def category_label(c: Column, width: int = 20) -> Column:
 def period_label(year: Column, month: Column) -> Column:
     """``YYYY-MM`` text for a year and month number."""
     return F.format_string("%04d-%02d", year, month)
+
+
+# Display names of the payment types on the overview; other codes show as themselves.
+PAYMENT_LABELS = {
+    "credit_card": "Credit Card",
+    "boleto": "Boleto",
+    "voucher": "Voucher",
+    "debit_card": "Debit Card",
+    "not_defined": "Other",
+}
+
+
+def payment_label(c: Column) -> Column:
+    """Readable payment type, falling back to the code itself."""
+    labels = F.create_map(*[x for k, v in PAYMENT_LABELS.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(labels, c), c)

@@ -178,6 +178,11 @@ def percent_of_leader(df: DataFrame, measure: str, name: str) -> DataFrame:
     return df.withColumn(name, F.when(leader == 0, F.lit(0)).otherwise(pct).cast("int"))
 
 
+def with_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
+    """1-based position of each row in ``order``; for short, already aggregated results."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def payment_share(sliced: DataFrame) -> DataFrame:
     """Each payment type's whole-number percent of all paid orders."""
     return (share_of_total(payment_breakdown(sliced), "orders", "share_pct")
@@ -194,9 +199,7 @@ def segment_share_of_leader(sliced: DataFrame) -> DataFrame:
 
 def state_revenue_rank(sliced: DataFrame, n: int = 10) -> DataFrame:
     """Top states with their 1-based rank and revenue as a percent of the leader."""
-    ranked = top_states(sliced, n).withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("customer_state")))
-    )
+    ranked = with_rank(top_states(sliced, n), F.desc("revenue"), F.asc("customer_state"))
     return (percent_of_leader(ranked, "revenue", "pct_of_leader")
             .select("customer_state", "revenue", F.col("rank").cast("int").alias("rank"),
                     "pct_of_leader")

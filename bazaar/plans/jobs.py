@@ -27,7 +27,7 @@ from bazaar.schemas import RUN_LOG
 from bazaar.sources.activity import append_activity
 from bazaar.sources.published import (commit_version, commit_versions, publish, read_published,
                                       write_version)
-from bazaar.sources.tables import RawTables, workspace
+from bazaar.sources.tables import RawTables, json_record, workspace
 
 REPORT_PARTITIONS = ("order_year",)
 
@@ -163,8 +163,7 @@ def daily_batch_run(spark: SparkSession, source: str, target: str | None = None)
 
 def report_records(rpt: DataFrame) -> DataFrame:
     """One JSON object per report row: all columns, nulls kept, timestamps as text."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-    return rpt.select("order_id", F.to_json(F.struct(*rpt.columns), options).alias("record"))
+    return rpt.select("order_id", json_record(rpt.columns).alias("record"))
 
 
 def report_json_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions import blank_to_null
+from bazaar.schemas import RAW_SCHEMAS, TEXT_LIMITS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -91,3 +92,21 @@ def write_feed_csv(df: DataFrame, path: str) -> None:
      .option("escape", '"').option("quote", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
+
+
+def _feed_loader(name: str):
+    def load(spark: SparkSession, path: str) -> DataFrame:
+        return load_csv(spark, path, RAW_SCHEMAS[name], TEXT_LIMITS.get(name))
+    load.__name__ = f"load_{name}"
+    load.__doc__ = f"Lazily load landed ``{name}`` CSV files with the table's schema and text limits."
+    return load
+
+
+load_orders = _feed_loader("shop_orders")
+load_customers = _feed_loader("shop_customers")
+load_order_items = _feed_loader("order_lines")
+load_order_payments = _feed_loader("order_payments")
+load_products = _feed_loader("products")
+load_sellers = _feed_loader("sellers")
+load_category_translation = _feed_loader("category_translation")
+load_demo_orders = _feed_loader("demo_orders")

@@ -71,3 +71,40 @@ def workspace(spark: SparkSession, source_folder: str) -> str:
     root = spark.conf.get("bazaar.warehouse.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     tag = uuid.uuid5(uuid.NAMESPACE_URL, source_folder.rstrip("/")).hex[:12]
     return f"{root.rstrip('/')}/bazaar/{tag}"
+
+
+def write_table(df: DataFrame, target: str, mode: str = "overwrite",
+                partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as Parquet at ``target``: ``append`` for loads, ``overwrite`` for rebuilds.
+
+    Rebuilds that readers may see mid-write should use
+    :func:`bazaar.sources.published.publish` instead, which never exposes a
+    half-written table.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+
+
+def list_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Columns of a table with their 1-based position and type name."""
+    rows = [(table_name, f.name, i, f.dataType.simpleString().lower())
+            for i, f in enumerate(df.schema.fields, start=1)]
+    return df.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, ordinal int, data_type string")
+
+
+# JSON output keeps null fields and writes timestamps as plain text.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+                "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+
+
+def json_record(columns) -> F.Column:
+    """A JSON object of the given columns, nulls kept, timestamps as ``yyyy-MM-dd HH:mm:ss``."""
+    return F.to_json(F.struct(*columns), JSON_OPTIONS)
+
+
+def to_json_records(df: DataFrame) -> DataFrame:
+    """One JSON object per row with all columns."""
+    return df.select(json_record(df.columns).alias("record"))

@@ -20,22 +20,38 @@ from bazaar.sources.csv_feeds import parse_feed, text_schema
 SOURCE_FILE = "source_file"
 
 
-def order_file_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream of typed order rows from headered CSV files landing in ``landing``."""
-    text = (spark.readStream.schema(text_schema(SHOP_ORDERS)).option("header", True)
+def file_stream(spark: SparkSession, landing: str, schema: T.StructType,
+                limits: dict[str, int] | None = None) -> DataFrame:
+    """Stream of typed rows from headered CSV files landing in ``landing``.
+
+    Files are parsed with the same positional schema, blank-to-null rule,
+    length limits and strict casts as the bulk load; each row carries the
+    name of its file.
+    """
+    text = (spark.readStream.schema(text_schema(schema)).option("header", True)
             .option("escape", '"').option("mode", "FAILFAST").csv(landing))
-    typed = parse_feed(text, SHOP_ORDERS, TEXT_LIMITS["shop_orders"])
-    return typed.withColumn(SOURCE_FILE, F.input_file_name())
+    return parse_feed(text, schema, limits).withColumn(SOURCE_FILE, F.input_file_name())
 
 
-def load_order_files(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Append every newly landed order file to ``target`` exactly once, then stop."""
-    query = (order_file_stream(spark, landing).writeStream.format("parquet")
+def load_new_files(spark: SparkSession, landing: str, schema: T.StructType, target: str,
+                   checkpoint: str, limits: dict[str, int] | None = None) -> None:
+    """Append every newly landed file's rows to ``target`` exactly once, then stop.
+
+    The file source records the files it has taken in ``checkpoint`` and the
+    Parquet sink commits each micro-batch once, so a restart skips files
+    already loaded and never loads one twice.
+    """
+    query = (file_stream(spark, landing, schema, limits).writeStream.format("parquet")
              .option("path", target).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def load_order_files(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
+    """Stream newly landed order files into the raw orders table."""
+    load_new_files(spark, landing, SHOP_ORDERS, target, checkpoint, TEXT_LIMITS["shop_orders"])
+
+
 def rows_per_file(spark: SparkSession, target: str) -> DataFrame:
     """Rows loaded from each landed file, by file name."""
     loaded = spark.read.parquet(target)
