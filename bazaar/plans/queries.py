@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import demo as D
@@ -350,10 +351,12 @@ def inventory_tables(spark: SparkSession, source: str) -> dict:
     """The nineteen inventory tables: seven raw feeds and twelve lazily built models."""
     raw = raw_tables(spark, source)
     tables = {name: raw.get(name) for name in ORDER_DOMAIN_TABLES}
-    try:
-        tables.update(report_models(spark, source).tables())
-    except Exception:  # a model whose inputs cannot be read is missing
-        pass
+    models = report_models(spark, source)
+    for name in models.TABLE_NAMES:
+        try:
+            tables[name] = getattr(models, name)
+        except AnalysisException:  # a model whose inputs cannot be read is missing
+            tables[name] = None
     return tables
 
 

@@ -214,3 +214,26 @@ def test_daily_report_stats_equal_their_parts(spark, data_dir):
     assert row["delivered_revenue"] == totals["delivered_revenue"]
     assert row["avg_delivery_days"] == totals["avg_delivery_days"]
     assert row["total_orders"] == rpt.count() and row["checks_total"] == 13
+
+
+def test_null_key_left_join_matches_a_plain_left_join(spark):
+    from bazaar.functions.rows import left_join_on_nullable
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "zz")], "id int, k string")
+    right = spark.createDataFrame([("a", 10), ("b", 20), (None, 99)], "k string, v int")
+    got = sorted(left_join_on_nullable(left, right, "k", "k", "id").select("id", "k", "v").collect())
+    want = sorted(left.join(right, "k", "left").select("id", "k", "v").collect())
+    assert got == want
+
+
+def test_inventory_of_a_folder_with_a_missing_feed(spark, data_dir, scratch_dir):
+    from bazaar.schemas import RAW_SCHEMAS
+    for name in RAW_SCHEMAS:
+        if name != "sellers":
+            QQ.raw_tables(spark, f"{data_dir}/sf0.001")[name].write.parquet(f"{scratch_dir}/{name}.parquet")
+    inv = {r["table_name"]: r for r in QQ.table_inventory(spark, scratch_dir).collect()}
+    assert len(inv) == 19
+    assert inv["sellers"]["row_count"] == 0 and not inv["sellers"]["healthy"]
+    assert inv["shop_orders"]["healthy"] and inv["rpt_orders"]["healthy"]
+    assert not inv["stg_sellers"]["healthy"] and not inv["dim_sellers"]["healthy"]
+    layers = {r["table_name"]: r["layer"] for r in QQ.layer_inventory(spark, scratch_dir).collect()}
+    assert layers["sellers"] == "Unknown" and layers["shop_orders"] == "Raw"
