@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -54,7 +55,7 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
         "stg_products": ST.stage_products(raw["products"], raw["category_translation"]),
         "stg_sellers": ST.stage_sellers(raw["sellers"]),
     }
-    paths = {name: write_version(df, target, name) for name, df in staged.items()}
+    paths = write_versions(staged, target)
     s = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     rollup = MO.order_item_rollup(s["stg_order_items"], s["stg_products"])
@@ -68,8 +69,7 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
         "dim_sellers": MO.seller_dimension(s["stg_sellers"], s["stg_order_items"]),
         "dim_payments": MO.payment_dimension(s["stg_order_payments"]),
     }
-    for name, df in models.items():
-        paths[name] = write_version(df, target, name)
+    paths.update(write_versions(models, target))
 
     rpt = MO.order_report(enriched, s["stg_customers"], spark.read.parquet(paths["dim_customers"]),
                           spark.read.parquet(paths["dim_payments"]), fast_days, normal_days)
@@ -79,6 +79,17 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     return paths
 
 
+def write_versions(tables: Mapping[str, DataFrame], target: str) -> dict[str, str]:
+    """Write several independent tables as new versions, as concurrent Spark jobs.
+
+    The tables of one layer do not depend on each other, so their jobs are
+    submitted together and share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write_version, df, target, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report version with the report's column order."""
     return spark.read.parquet(path).select(*MO.REPORT_COLUMNS)
