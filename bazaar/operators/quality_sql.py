@@ -126,7 +126,8 @@ FROM rpt WHERE is_delivered AND days_to_deliver IS NOT NULL""")
 
 def _demo_suite(gate: bool) -> str:
     unique = """SELECT 'unique', 'order_id', coalesce(sum(n) FILTER (WHERE n > 1), 0) = 0,
-  coalesce(sum(n) FILTER (WHERE n > 1), 0)::DOUBLE, coalesce(sum(n), 0), coalesce(sum(n) FILTER (WHERE n > 1), 0)
+  coalesce(sum(n) FILTER (WHERE n > 1), 0)::DOUBLE, CAST(coalesce(sum(n), 0) AS BIGINT),
+  CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT)
 FROM (SELECT order_id, count(*) AS n FROM fct_orders WHERE order_id IS NOT NULL GROUP BY 1)"""
     parts = [_not_null("order_id", "fct_orders"), unique]
     if not gate:
