@@ -154,14 +154,36 @@ def _table_shares(inventory: DataFrame) -> DataFrame:
                          F.count(F.lit(1)).alias("total_tables"))
 
 
+def run_health_expr(healthy: Column, total: Column, success_rate: Column) -> Column:
+    """``floor(60 x healthy / total + 40 x success_rate / 100)`` in exact arithmetic.
+
+    Written over one denominator, ``(6000 h + 40 r t) / (100 t)``, and
+    rounded down by integral division; no tables means a zero table share.
+    """
+    return F.when(total == 0, F.floor(success_rate * F.lit(40) / F.lit(100))).otherwise(
+        F.call_function("div", healthy * 6000 + success_rate * F.lit(40) * total, total * 100)
+    ).cast("int")
+
+
 def run_health_score(inventory: DataFrame, run_stats: DataFrame) -> DataFrame:
     """``floor(60 x healthy share + 40 x success_rate / 100)``, in exact arithmetic."""
     both = side_by_side(_table_shares(inventory), run_stats.select("success_rate"))
-    h, t, r = F.col("healthy_tables"), F.col("total_tables"), F.col("success_rate")
-    # (6000 h + 40 r t) / (100 t), rounded down; no tables means a zero share.
-    score = F.when(t == 0, F.floor(r * F.lit(40) / F.lit(100))).otherwise(
-        F.call_function("div", h * 6000 + r * F.lit(40) * t, t * 100))
-    return both.select(score.cast("int").alias("health_score"))
+    return both.select(run_health_expr(F.col("healthy_tables"), F.col("total_tables"),
+                                       F.col("success_rate")).alias("health_score"))
+
+
+def quality_health_expr(healthy: Column, total: Column, passed: Column, checks: Column) -> Column:
+    """``floor(50 x healthy / total + 50 x passed / checks)`` in exact arithmetic."""
+    share_t = F.when(total == 0, F.lit(0)).otherwise(healthy)
+    share_c = F.when(checks == 0, F.lit(0)).otherwise(passed)
+    t1 = F.greatest(total, F.lit(1))
+    c1 = F.greatest(checks, F.lit(1))
+    return F.call_function("div", share_t * 50 * c1 + share_c * 50 * t1, t1 * c1).cast("int")
+
+
+def health_status(score: Column) -> Column:
+    """'Healthy' at 80 or more, else 'Warning'."""
+    return F.when(score >= 80, F.lit("Healthy")).otherwise(F.lit("Warning"))
 
 
 def quality_health_score(inventory: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -169,14 +191,24 @@ def quality_health_score(inventory: DataFrame, checklist: DataFrame) -> DataFram
     checks = checklist.agg(F.count_if(F.col("passed")).alias("passed"),
                            F.count(F.lit(1)).alias("checks"))
     both = side_by_side(_table_shares(inventory), checks)
-    h, t, p, c = (F.col(x) for x in ("healthy_tables", "total_tables", "passed", "checks"))
-    share_t = F.when(t == 0, F.lit(0)).otherwise(h)
-    share_c = F.when(c == 0, F.lit(0)).otherwise(p)
-    t1 = F.greatest(t, F.lit(1))
-    c1 = F.greatest(c, F.lit(1))
-    score = F.call_function("div", share_t * 50 * c1 + share_c * 50 * t1, t1 * c1).cast("int")
-    return both.select(score.alias("score"),
-                       F.when(score >= 80, F.lit("Healthy")).otherwise(F.lit("Warning")).alias("status"))
+    score = quality_health_expr(F.col("healthy_tables"), F.col("total_tables"), F.col("passed"),
+                                F.col("checks"))
+    return both.select(score.alias("score"), health_status(score).alias("status"))
+
+
+def inventory_summary(inventory: DataFrame, production: Sequence[str] = ("fct_shop_orders",
+                      "dim_customers", "dim_products", "dim_sellers", "rpt_orders"),
+                      report: str = "rpt_orders") -> DataFrame:
+    """One aggregate of the inventory: table counts, production rows and report rows."""
+    name = F.col("table_name")
+    return inventory.agg(
+        F.count(F.lit(1)).cast("int").alias("total_tables"),
+        F.count_if(F.col("healthy")).cast("int").alias("healthy_tables"),
+        F.coalesce(F.sum(F.when(name.isin(*production), F.col("row_count"))), F.lit(0))
+        .cast("bigint").alias("production_rows"),
+        F.coalesce(F.sum(F.when(name == report, F.col("row_count"))), F.lit(0))
+        .cast("bigint").alias("report_rows"),
+    )
 
 
 def threshold_check(thresholds: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import demo as D
 from bazaar.operators import health as H
@@ -21,6 +22,7 @@ from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
 from bazaar.schemas import ORDER_DOMAIN_TABLES, RAW_SCHEMAS
+from bazaar.functions.rows import side_by_side
 from bazaar.sources.tables import RawTables, workspace
 
 
@@ -452,36 +454,32 @@ def monitor_status(spark, source, as_of: dt.datetime | None = None, names=H.DEFA
 
 def health_console(spark, source):
     """One-row summary: table health, latest order, console checks, quality health score."""
-    from bazaar.functions.rows import side_by_side
-    from pyspark.sql import functions as F
-    layers = layer_inventory(spark, source)
-    checks = console_checklist(spark, source)
-    tables = layers.agg(F.count(F.lit(1)).cast("int").alias("total_tables"),
-                        F.count_if(F.col("healthy")).cast("int").alias("healthy_tables"))
-    passed = checks.agg(F.count_if(F.col("passed")).cast("int").alias("checks_passed"),
-                        F.count(F.lit(1)).cast("int").alias("checks_total"))
-    return side_by_side(tables, latest_order(spark, source), passed,
-                        H.quality_health_score(layers, checks))
+    layers = H.inventory_summary(layer_inventory(spark, source))
+    passed = console_checklist(spark, source).agg(
+        F.count_if(F.col("passed")).cast("int").alias("checks_passed"),
+        F.count(F.lit(1)).cast("int").alias("checks_total"))
+    row = side_by_side(layers, latest_order(spark, source), passed)
+    score = H.quality_health_expr(F.col("healthy_tables"), F.col("total_tables"),
+                                  F.col("checks_passed"), F.col("checks_total"))
+    return row.select("total_tables", "healthy_tables", "latest_order_at", "checks_passed",
+                      "checks_total", score.alias("score"), H.health_status(score).alias("status"))
 
 
 def health_summary(spark, source):
-    """One-row health page: inventory, production rows, report rows, runs and score."""
-    from bazaar.functions.rows import side_by_side
-    from pyspark.sql import functions as F
-    inv = table_inventory(spark, source)
-    stats = run_statistics(spark, source)
-    tables = inv.agg(F.count(F.lit(1)).cast("int").alias("total_tables"),
-                     F.count_if(F.col("healthy")).cast("int").alias("healthy_tables"))
-    report_rows = inv.where(F.col("table_name") == "rpt_orders").agg(
-        F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("report_rows"))
+    """One-row health page: inventory, production rows, report rows, runs and score.
+
+    The nineteen-table inventory is aggregated once; every table figure and
+    the health score derive from that one row.
+    """
+    tables = H.inventory_summary(table_inventory(spark, source))
     latest = latest_run(spark, source).select(F.col("status").alias("latest_run_status"),
                                               F.col("run_date").alias("latest_run_at"))
-    out = side_by_side(tables, H.production_total(inv), report_rows, latest_order(spark, source),
-                       stats, latest, H.run_health_score(inv, stats))
+    out = side_by_side(tables, latest_order(spark, source), run_statistics(spark, source), latest)
+    score = H.run_health_expr(F.col("healthy_tables"), F.col("total_tables"), F.col("success_rate"))
     return out.select("total_tables", "healthy_tables", "production_rows", "report_rows",
                       "latest_order_at", "total_runs", "successful_runs", "success_rate",
                       "avg_duration", "avg_throughput", "max_rows", "latest_run_status",
-                      "latest_run_at", "health_score")
+                      "latest_run_at", score.alias("health_score"))
 
 
 # ---- ad-hoc SQL -----------------------------------------------------------------------------
