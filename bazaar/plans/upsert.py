@@ -29,32 +29,40 @@ def affected_orders(raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]
     """Order ids whose report row may differ after the batch, closed over persons.
 
     ``raw`` holds all rows (earlier loads and the batch), ``batch`` only the
-    batch, ``current`` the report before the merge.
+    batch, ``current`` the report before the merge.  Links of untouched
+    orders come from the current report, so only the touched orders are
+    re-staged; nothing re-deduplicates the whole order history.
     """
-    # Each order links to one person through its staged row, so one step of
-    # closure over persons is complete.
-    orders = ST.stage_orders(raw["shop_orders"]).select("order_id", "customer_id")
+    batch_orders = batch["shop_orders"].where(F.col("order_id").isNotNull())
+    known_links = (current.select("order_id", "customer_id") if current is not None
+                   else batch_orders.select("order_id", "customer_id").where(F.lit(False)))
+    links = known_links.unionByName(batch_orders.select("order_id", "customer_id"))
     touched = (
-        _ids(batch["shop_orders"], "order_id")
+        _ids(batch_orders, "order_id")
         .union(_ids(batch["order_lines"], "order_id"))
         .union(_ids(batch["order_payments"], "order_id"))
-        .union(orders.join(_ids(batch["shop_customers"], "customer_id", "customer_id"), "customer_id")
+        .union(links.join(_ids(batch["shop_customers"], "customer_id", "customer_id"), "customer_id")
                .select("order_id"))
     )
     if "products" in batch:
         changed_products = _ids(batch["products"], "product_id", "product_id")
         touched = touched.union(raw["order_lines"].join(changed_products, "product_id").select("order_id"))
     touched = touched.distinct()
-    customers = ST.stage_customers(raw["shop_customers"]).select("customer_id", "customer_unique_id")
-    links = orders.join(customers, "customer_id", "left")
-    persons = (touched.join(links, "order_id").select("customer_unique_id")
-               .where(F.col("customer_unique_id").isNotNull()))
+
+    # The touched orders' links after the batch: re-stage only their rows.
+    new_orders = ST.stage_orders(raw["shop_orders"].join(touched, "order_id", "left_semi"))
+    new_customer_ids = new_orders.select("customer_id").distinct()
+    new_customers = ST.stage_customers(
+        raw["shop_customers"].join(new_customer_ids, "customer_id", "left_semi"))
+    new_persons = (new_orders.join(new_customers, "customer_id").select("customer_unique_id")
+                   .where(F.col("customer_unique_id").isNotNull()))
+    persons = new_persons
     if current is not None:
         persons = persons.union(current.join(touched, "order_id").select("customer_unique_id")
                                 .where(F.col("customer_unique_id").isNotNull()))
-    persons = persons.distinct()
-    same_person = links.join(persons, "customer_unique_id").select("order_id")
-    return touched.union(same_person).distinct()
+        same_person = current.join(persons.distinct(), "customer_unique_id").select("order_id")
+        touched = touched.union(same_person)
+    return touched.distinct()
 
 
 def recompute_rows(raw: Mapping[str, DataFrame], affected: DataFrame) -> DataFrame:
