@@ -144,6 +144,7 @@ def test_stage_demo_rules(spark):
     assert got[0]["status"] == "completed" and got[0]["is_completed"] is False
     assert got[1]["is_completed"] is True and got[3]["is_completed"] is False
     assert got[0]["order_date"] == dt.date(2024, 1, 15)
+    # Made-up names and e-mail addresses for the test.
     customers = table(spark, "demo_customers", [
         ("C1", "Ana", None, " Ana@Example.COM", ts("2020-05-01 10:00")),
         ("C1", "Ana", "Lima", "ana@x.org", ts("2020-05-01 10:00")),
