@@ -197,3 +197,22 @@ def test_adhoc_sql_is_read_only_and_parameterised(spark, data_dir):
         Q.run_sql(spark, folder, "DROP VIEW rpt_orders")
     with pytest.raises(ValueError):
         Q.run_sql(spark, folder, "SELECT 1; DROP VIEW rpt_orders")
+
+
+def test_daily_batch_run_publishes_a_clean_build(spark, data_dir, scratch_dir):
+    raw = Q.raw_tables(spark, f"{data_dir}/sf0.001")
+    status = F.trim(F.lower("status"))
+    clean_orders = (raw["demo_orders"].where(F.col("order_id").isNotNull() & F.col("amount").between(0, 10000)
+                                             & status.isin("completed", "cancelled", "pending"))
+                    .dropDuplicates(["order_id"]))
+    clean_customers = raw["demo_customers"].dropDuplicates(["customer_id"])
+    folder = f"{scratch_dir}/landed"
+    clean_orders.write.parquet(f"{folder}/demo_orders.parquet")
+    clean_customers.write.parquet(f"{folder}/demo_customers.parquet")
+    target = f"{scratch_dir}/demo"
+    row = jobs.daily_batch_run(spark, folder, target).first()
+    assert (row["checks_passed"], row["published"], row["status"]) == (4, True, "success")
+    assert row["source_rows"] == clean_orders.count()
+    assert read_published(spark, target, "fct_orders").count() == Q.demo_facts(spark, folder).count()
+    again = jobs.daily_batch_run(spark, folder, target).first()
+    assert again.asDict() == row.asDict()
