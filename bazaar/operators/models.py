@@ -116,7 +116,7 @@ def segment_of(order_count, repeat_from: int = 2, loyal_from: int = 3):
             .otherwise(F.lit("One Time")))
 
 
-def customer_dimension(orders: DataFrame, customers: DataFrame, facts: DataFrame,
+def customer_dimension(customers: DataFrame, facts: DataFrame,
                        repeat_from: int = 2, loyal_from: int = 3) -> DataFrame:
     """One row per person with order count, spend, first and last order and segment.
 
@@ -281,8 +281,7 @@ class ReportModels:
     @cached_property
     def dim_customers(self) -> DataFrame:
         _, _, repeat_from, loyal_from = self._params
-        return customer_dimension(self.stg_orders, self.stg_customers, self.enriched_orders,
-                                  repeat_from, loyal_from)
+        return customer_dimension(self.stg_customers, self.enriched_orders, repeat_from, loyal_from)
 
     @cached_property
     def dim_products(self) -> DataFrame:

@@ -63,8 +63,7 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     enriched = spark.read.parquet(enriched_path)
     models = {
         "fct_shop_orders": enriched.select(*MO.FACT_COLUMNS),
-        "dim_customers": MO.customer_dimension(s["stg_orders"], s["stg_customers"], enriched,
-                                               repeat_from, loyal_from),
+        "dim_customers": MO.customer_dimension(s["stg_customers"], enriched, repeat_from, loyal_from),
         "dim_products": MO.product_dimension(s["stg_products"], s["stg_order_items"]),
         "dim_sellers": MO.seller_dimension(s["stg_sellers"], s["stg_order_items"]),
         "dim_payments": MO.payment_dimension(s["stg_order_payments"]),
