@@ -237,3 +237,13 @@ def test_inventory_of_a_folder_with_a_missing_feed(spark, data_dir, scratch_dir)
     assert not inv["stg_sellers"]["healthy"] and not inv["dim_sellers"]["healthy"]
     layers = {r["table_name"]: r["layer"] for r in QQ.layer_inventory(spark, scratch_dir).collect()}
     assert layers["sellers"] == "Unknown" and layers["shop_orders"] == "Raw"
+
+
+def test_every_check_kind_both_passes_and_fails(spark):
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k int, s string")
+    bad = spark.createDataFrame([(1, None), (1, "z"), (500, "a")], "k int, s string")
+    suite = [Q.expect_not_null("s"), Q.expect_unique("k"), Q.expect_in_set("s", ["a", "b"]),
+             Q.expect_between("k", 0, 10), Q.expect_mean_between("k", 0, 10),
+             Q.expect_row_count_between(1, 2)]
+    assert all(r["success"] for r in Q.validate(good, suite).collect())
+    assert not any(r["success"] for r in Q.validate(bad, suite).collect())
