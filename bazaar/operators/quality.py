@@ -126,7 +126,7 @@ def _unique_result(df: DataFrame, check: Check) -> DataFrame:
 
 
 def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate every check; one result row per check, in suite order."""
+    """Evaluate every check; one result row per check (grouped checks come last)."""
     indexed = list(enumerate(checks))
     plain = [(i, c) for i, c in indexed if c.kind != "unique"]
     parts = []
@@ -140,7 +140,7 @@ def validate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("i").select(*RESULT_COLUMNS)
+    return out.select(*RESULT_COLUMNS)
 
 
 def report_suite() -> list[Check]:
