@@ -21,7 +21,7 @@ from bazaar.operators import metrics as M
 from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
-from bazaar.schemas import ORDER_DOMAIN_TABLES, RAW_SCHEMAS
+from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS
 from bazaar.functions.rows import side_by_side
 from bazaar.sources.tables import RawTables, workspace
 
@@ -349,12 +349,19 @@ def demo_quality_counters(spark, source):
 
 # ---- health ---------------------------------------------------------------------------------
 
-def inventory_tables(spark: SparkSession, source: str) -> dict:
-    """The nineteen inventory tables: seven raw feeds and twelve lazily built models."""
+def inventory_tables(spark: SparkSession, source: str, names=None) -> dict:
+    """The inventory tables: the seven raw feeds and the twelve lazily built models.
+
+    ``names`` limits the result to those tables; model plans are built only
+    for the models asked for.
+    """
+    wanted = set(names) if names is not None else set(INVENTORY_LAYERS)
     raw = raw_tables(spark, source)
-    tables = {name: raw.get(name) for name in ORDER_DOMAIN_TABLES}
+    tables = {name: raw.get(name) for name in ORDER_DOMAIN_TABLES if name in wanted}
     models = report_models(spark, source)
     for name in models.TABLE_NAMES:
+        if name not in wanted:
+            continue
         try:
             tables[name] = getattr(models, name)
         except AnalysisException:  # a model whose inputs cannot be read is missing
@@ -427,7 +434,20 @@ def quality_health_score(spark, source):
 
 
 def threshold_check(spark, source):
-    return H.threshold_check(raw_tables(spark, source)["table_thresholds"], table_inventory(spark, source))
+    """Active threshold rows against table row counts.
+
+    The threshold table is configuration (a handful of rows), so its names
+    are read first and only the inventory tables it names are counted.
+    """
+    thresholds = raw_tables(spark, source)["table_thresholds"]
+    named = {r["table_name"] for r in
+             thresholds.where(F.col("is_active")).select("table_name").distinct().collect()}
+    wanted = {n: layer for n, layer in INVENTORY_LAYERS.items() if n in named}
+    tables = inventory_tables(spark, source, wanted)
+    inventory = (H.table_inventory(tables, wanted) if wanted else
+                 thresholds.select(F.col("table_name"), F.lit(0).cast("bigint").alias("row_count"))
+                 .where(F.lit(False)))
+    return H.threshold_check(thresholds, inventory)
 
 
 def freshness_sources(spark, source) -> dict:
