@@ -41,3 +41,15 @@ def left_join_on_nullable(left: DataFrame, right: DataFrame, left_key: str, righ
     if right_key in left.columns:
         r = r.drop(right_key)
     return l.join(r, [flag, value], "left").drop(flag, value)
+
+
+def ordered_result(df: DataFrame, *order) -> DataFrame:
+    """Sort a small aggregated result in one task.
+
+    For results with one row per value of a categorical key (statuses, tiers,
+    months, weekdays...), whose size is bounded by that value domain rather
+    than by the data.  The aggregate itself stays parallel; only its few
+    output rows move to one partition, which spares the sampling job a
+    global ``orderBy`` runs to pick range boundaries.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)

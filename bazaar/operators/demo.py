@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.functions.rows import left_join_on_nullable
+from bazaar.functions.rows import left_join_on_nullable, ordered_result
 
 MONEY = "decimal(18,2)"
 
@@ -35,9 +35,9 @@ def demo_status_revenue(facts: DataFrame) -> DataFrame:
 
 def demo_daily_revenue(facts: DataFrame) -> DataFrame:
     """Fact rows and summed amount per order date, in date order."""
-    return (facts.groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_amount").cast(MONEY).alias("revenue"))
-            .orderBy("order_date"))
+    per_day = facts.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").cast(MONEY).alias("revenue"))
+    return ordered_result(per_day, "order_date")
 
 
 def demo_kpis(facts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions import category_label, period_label, ratio_half_up
-from bazaar.functions.rows import side_by_side
+from bazaar.functions.rows import ordered_result, side_by_side
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(9,1)"
@@ -97,17 +97,17 @@ def business_kpis(sliced: DataFrame) -> DataFrame:
 
 def revenue_trend(sliced: DataFrame) -> DataFrame:
     """Orders and revenue per calendar month, in time order; empty months absent."""
-    return (sliced.groupBy("order_year", "order_month_num")
-            .agg(_orders().alias("orders"), _revenue().alias("revenue"))
-            .orderBy("order_year", "order_month_num"))
+    return ordered_result(sliced.groupBy("order_year", "order_month_num")
+                          .agg(_orders().alias("orders"), _revenue().alias("revenue")),
+                          "order_year", "order_month_num")
 
 
 def segment_breakdown(sliced: DataFrame) -> DataFrame:
     """Orders and revenue per non-null segment, most orders first."""
-    return (sliced.where(F.col("customer_segment").isNotNull())
-            .groupBy("customer_segment")
-            .agg(_orders().alias("orders"), _revenue().alias("revenue"))
-            .orderBy(F.desc("orders"), F.asc("customer_segment")))
+    return ordered_result(sliced.where(F.col("customer_segment").isNotNull())
+                          .groupBy("customer_segment")
+                          .agg(_orders().alias("orders"), _revenue().alias("revenue")),
+                          F.desc("orders"), F.asc("customer_segment"))
 
 
 def state_measures(sliced: DataFrame) -> DataFrame:
@@ -125,17 +125,17 @@ def top_states(sliced: DataFrame, n: int = 10) -> DataFrame:
 
 def delivery_breakdown(sliced: DataFrame) -> DataFrame:
     """Orders per speed tier, 'Not Delivered' included, most orders first."""
-    return (sliced.where(F.col("delivery_speed_tier").isNotNull())
-            .groupBy("delivery_speed_tier").agg(_orders().alias("orders"))
-            .orderBy(F.desc("orders"), F.asc("delivery_speed_tier")))
+    return ordered_result(sliced.where(F.col("delivery_speed_tier").isNotNull())
+                          .groupBy("delivery_speed_tier").agg(_orders().alias("orders")),
+                          F.desc("orders"), F.asc("delivery_speed_tier"))
 
 
 def payment_breakdown(sliced: DataFrame) -> DataFrame:
     """Orders and revenue per non-null primary payment type, most orders first."""
-    return (sliced.where(F.col("primary_payment_type").isNotNull())
-            .groupBy("primary_payment_type")
-            .agg(_orders().alias("orders"), _revenue().alias("revenue"))
-            .orderBy(F.desc("orders"), F.asc("primary_payment_type")))
+    return ordered_result(sliced.where(F.col("primary_payment_type").isNotNull())
+                          .groupBy("primary_payment_type")
+                          .agg(_orders().alias("orders"), _revenue().alias("revenue")),
+                          F.desc("orders"), F.asc("primary_payment_type"))
 
 
 def category_measures(sliced: DataFrame) -> DataFrame:
@@ -152,8 +152,8 @@ def top_categories(sliced: DataFrame, n: int = 12) -> DataFrame:
 
 def orders_by_weekday(sliced: DataFrame) -> DataFrame:
     """Orders per weekday (0 Sunday to 6 Saturday), in weekday order."""
-    return (sliced.groupBy("order_day_of_week").agg(_orders().alias("orders"))
-            .orderBy("order_day_of_week"))
+    return ordered_result(sliced.groupBy("order_day_of_week").agg(_orders().alias("orders")),
+                          "order_day_of_week")
 
 
 # Shares and ranks over already aggregated rows: a handful of groups, so the
@@ -185,25 +185,24 @@ def with_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
 
 def payment_share(sliced: DataFrame) -> DataFrame:
     """Each payment type's whole-number percent of all paid orders."""
-    return (share_of_total(payment_breakdown(sliced), "orders", "share_pct")
-            .select("primary_payment_type", "orders", "share_pct")
-            .orderBy(F.desc("orders"), F.asc("primary_payment_type")))
+    return ordered_result(share_of_total(payment_breakdown(sliced), "orders", "share_pct")
+                          .select("primary_payment_type", "orders", "share_pct"),
+                          F.desc("orders"), F.asc("primary_payment_type"))
 
 
 def segment_share_of_leader(sliced: DataFrame) -> DataFrame:
     """Each segment's orders as a whole-number percent of the largest segment."""
-    return (percent_of_leader(segment_breakdown(sliced), "orders", "pct_of_leader")
-            .select("customer_segment", "orders", "pct_of_leader")
-            .orderBy(F.desc("orders"), F.asc("customer_segment")))
+    return ordered_result(percent_of_leader(segment_breakdown(sliced), "orders", "pct_of_leader")
+                          .select("customer_segment", "orders", "pct_of_leader"),
+                          F.desc("orders"), F.asc("customer_segment"))
 
 
 def state_revenue_rank(sliced: DataFrame, n: int = 10) -> DataFrame:
     """Top states with their 1-based rank and revenue as a percent of the leader."""
     ranked = with_rank(top_states(sliced, n), F.desc("revenue"), F.asc("customer_state"))
-    return (percent_of_leader(ranked, "revenue", "pct_of_leader")
-            .select("customer_state", "revenue", F.col("rank").cast("int").alias("rank"),
-                    "pct_of_leader")
-            .orderBy("rank"))
+    return ordered_result(percent_of_leader(ranked, "revenue", "pct_of_leader")
+                          .select("customer_state", "revenue", F.col("rank").cast("int").alias("rank"),
+                                  "pct_of_leader"), "rank")
 
 
 def kpi_cube(rpt: DataFrame) -> DataFrame:
@@ -314,8 +313,8 @@ def business_overview(rpt: DataFrame, period=ALL, segment=ALL, state=ALL,
 # ---- daily report -------------------------------------------------------------------------
 
 def _counts_by(df: DataFrame, column: str) -> DataFrame:
-    return (df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc_nulls_first(column)))
+    return ordered_result(df.groupBy(column).agg(F.count(F.lit(1)).alias("count")),
+                          F.desc("count"), F.asc_nulls_first(column))
 
 
 def status_counts(rpt: DataFrame) -> DataFrame:
@@ -417,8 +416,9 @@ def daily_report_stats(rpt: DataFrame, checks: DataFrame) -> DataFrame:
 
 def segment_revenue(rpt: DataFrame) -> DataFrame:
     """Orders and revenue per segment (null kept), largest revenue first."""
-    return (rpt.groupBy("customer_segment").agg(_orders().alias("orders"), _revenue().alias("revenue"))
-            .orderBy(F.desc("revenue"), F.asc_nulls_first("customer_segment")))
+    return ordered_result(rpt.groupBy("customer_segment")
+                          .agg(_orders().alias("orders"), _revenue().alias("revenue")),
+                          F.desc("revenue"), F.asc_nulls_first("customer_segment"))
 
 
 def state_delivery_days(rpt: DataFrame) -> DataFrame:
@@ -448,14 +448,15 @@ def value_by_delivery_speed(rpt: DataFrame) -> DataFrame:
 
 def busiest_weekdays(rpt: DataFrame) -> DataFrame:
     """Orders per weekday, busiest first."""
-    return (rpt.groupBy("order_day_of_week").agg(_orders().alias("orders"))
-            .orderBy(F.desc("orders"), F.asc("order_day_of_week")))
+    return ordered_result(rpt.groupBy("order_day_of_week").agg(_orders().alias("orders")),
+                          F.desc("orders"), F.asc("order_day_of_week"))
 
 
 def payment_revenue(rpt: DataFrame) -> DataFrame:
     """Orders and revenue per payment type (null kept), largest revenue first."""
-    return (rpt.groupBy("primary_payment_type").agg(_orders().alias("orders"), _revenue().alias("revenue"))
-            .orderBy(F.desc("revenue"), F.asc_nulls_first("primary_payment_type")))
+    return ordered_result(rpt.groupBy("primary_payment_type")
+                          .agg(_orders().alias("orders"), _revenue().alias("revenue")),
+                          F.desc("revenue"), F.asc_nulls_first("primary_payment_type"))
 
 
 def repeat_revenue_share(rpt: DataFrame) -> DataFrame:
