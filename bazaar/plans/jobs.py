@@ -28,7 +28,7 @@ from bazaar.schemas import RUN_LOG
 from bazaar.sources.activity import append_activity
 from bazaar.sources.published import (commit_version, commit_versions, publish, read_published,
                                       write_version)
-from bazaar.sources.tables import RawTables, json_record, workspace
+from bazaar.sources.tables import RawTables, json_record, lineage_folder, workspace
 
 REPORT_PARTITIONS = ("order_year",)
 
@@ -59,7 +59,9 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     s = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     rollup = MO.order_item_rollup(s["stg_order_items"], s["stg_products"])
-    enriched_path = write_version(MO.with_item_totals(s["stg_orders"], rollup), target, "orders_enriched")
+    # Orders with item totals feed three tables; writing them once cuts the lineage.
+    enriched_path = write_version(MO.with_item_totals(s["stg_orders"], rollup),
+                                  lineage_folder(spark, target), "orders_enriched")
     enriched = spark.read.parquet(enriched_path)
     models = {
         "fct_shop_orders": enriched.select(*MO.FACT_COLUMNS),

@@ -73,6 +73,16 @@ def workspace(spark: SparkSession, source_folder: str) -> str:
     return f"{root.rstrip('/')}/bazaar/{tag}"
 
 
+def lineage_folder(spark: SparkSession, fallback: str) -> str:
+    """Fresh folder for intermediate tables written only to cut lineage.
+
+    Taken under the cluster's shared ``spark.checkpoint.dir`` when the
+    session names one, else under ``fallback``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    return f"{root.rstrip('/')}/bazaar-lineage/{uuid.uuid4().hex}"
+
+
 def write_table(df: DataFrame, target: str, mode: str = "overwrite",
                 partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``target``: ``append`` for loads, ``overwrite`` for rebuilds.
