@@ -9,7 +9,9 @@ only the columns it needs.
 
 from __future__ import annotations
 
+import contextvars
 import datetime as dt
+import functools
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +28,41 @@ from bazaar.functions.rows import side_by_side
 from bazaar.sources.tables import RawTables, workspace
 
 
+# Within one composite query, its parts share one set of raw scans and model
+# plans, so the plan is built once and identical sub-plans reuse shuffles.
+_SHARED: contextvars.ContextVar[dict | None] = contextvars.ContextVar("bazaar_shared_plans", default=None)
+
+
+def sharing_plans(fn):
+    """Run ``fn`` with one shared set of raw scans and model plans per source."""
+    @functools.wraps(fn)
+    def run(*args, **kwargs):
+        if _SHARED.get() is not None:
+            return fn(*args, **kwargs)
+        token = _SHARED.set({})
+        try:
+            return fn(*args, **kwargs)
+        finally:
+            _SHARED.reset(token)
+    return run
+
+
+def _shared(kind: str, spark: SparkSession, source: str, build):
+    cache = _SHARED.get()
+    if cache is None:
+        return build()
+    key = (kind, id(spark), source)
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
 def raw_tables(spark: SparkSession, source: str) -> RawTables:
-    return RawTables(spark, source)
+    return _shared("raw", spark, source, lambda: RawTables(spark, source))
 
 
 def report_models(spark: SparkSession, source: str) -> MO.ReportModels:
-    return MO.build_report_models(raw_tables(spark, source))
+    return _shared("models", spark, source, lambda: MO.build_report_models(raw_tables(spark, source)))
 
 
 REPORT_SOURCE_SETTING = "bazaar.report.source"
@@ -194,6 +225,7 @@ def state_month_late_share(spark, source):
     return M.state_month_late_share(report(spark, source))
 
 
+@sharing_plans
 def seller_delivery_performance(spark, source):
     m = report_models(spark, source)
     return M.seller_delivery_performance(m.stg_order_items, m.rpt_orders)
@@ -229,6 +261,7 @@ def payment_counts(spark, source):
     return M.payment_counts(report(spark, source))
 
 
+@sharing_plans
 def daily_report_stats(spark, source):
     rpt = report(spark, source)
     return M.daily_report_stats(rpt, Q.validate(rpt, Q.report_suite()))
@@ -268,10 +301,12 @@ def report_suite_validation(spark, source):
     return Q.validate(report(spark, source), Q.report_suite())
 
 
+@sharing_plans
 def validation_summary(spark, source):
     return Q.validation_summary(report_suite_validation(spark, source))
 
 
+@sharing_plans
 def quality_score(spark, source):
     return Q.quality_score(report_suite_validation(spark, source))
 
@@ -280,6 +315,7 @@ def quality_counters(spark, source):
     return Q.quality_counters(report(spark, source))
 
 
+@sharing_plans
 def quality_checklist(spark, source):
     return Q.quality_checklist(quality_counters(spark, source))
 
@@ -381,6 +417,7 @@ def grain_counts(spark, source):
     return H.grain_counts(inventory_tables(spark, source))
 
 
+@sharing_plans
 def production_total(spark, source):
     return H.production_total(table_inventory(spark, source))
 
@@ -425,14 +462,17 @@ def recent_activity(spark, source):
     return H.recent_activity(raw_tables(spark, source)["activity_log"])
 
 
+@sharing_plans
 def run_health_score(spark, source):
     return H.run_health_score(table_inventory(spark, source), run_statistics(spark, source))
 
 
+@sharing_plans
 def quality_health_score(spark, source):
     return H.quality_health_score(layer_inventory(spark, source), console_checklist(spark, source))
 
 
+@sharing_plans
 def threshold_check(spark, source):
     """Active threshold rows against table row counts.
 
@@ -456,6 +496,7 @@ def freshness_sources(spark, source) -> dict:
             "rpt_orders": (report(spark, source), "ordered_at")}
 
 
+@sharing_plans
 def freshness_check(spark, source, as_of: dt.datetime | None = None):
     as_of = as_of or dt.datetime.now()
     return H.freshness_check(raw_tables(spark, source)["table_thresholds"],
@@ -466,12 +507,14 @@ def latest_run_per_job(spark, source, names=H.DEFAULT_JOBS):
     return H.latest_run_per_job(raw_tables(spark, source)["run_log"], names)
 
 
+@sharing_plans
 def monitor_status(spark, source, as_of: dt.datetime | None = None, names=H.DEFAULT_JOBS):
     return H.monitor_status(
         latest_run_per_job(spark, source, names), report(spark, source),
         threshold_check(spark, source), freshness_check(spark, source, as_of))
 
 
+@sharing_plans
 def health_console(spark, source):
     """One-row summary: table health, latest order, console checks, quality health score."""
     layers = H.inventory_summary(layer_inventory(spark, source))
@@ -485,6 +528,7 @@ def health_console(spark, source):
                       "checks_total", score.alias("score"), H.health_status(score).alias("status"))
 
 
+@sharing_plans
 def health_summary(spark, source):
     """One-row health page: inventory, production rows, report rows, runs and score.
 
