@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import mixing, near_duplicates
+from bazaar.llm import mixing, near_duplicates, quality_classifier, secret_scan
 from bazaar.llm import quality_rules as quality
 
 
@@ -30,3 +30,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix weighted by source takes from every document."""
     found = mixing.mix_sources(_table(spark, folder, "documents"), keep=["doc_id"])
     return found.select("row.doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size")).alias("taken"))
+
+
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """A third of the ids, by checksum, on which the classifier is measured and never trained."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier's quality score for every document, fitted on the labels that are not held out."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").filter(~held_out())
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels), ["doc_id"])
+    return scored.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a checksum of the pattern matches, and all spans."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"), ["doc_id"])
+    return found.select("row.doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_learned")
