@@ -125,6 +125,24 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
+class Substrings:
+    """Hashes of any byte ranges of one short array, equal to those of :func:`span_hashes`."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = (np.cumprod(np.full(len(data) + 1, b, np.uint64)) for b in (_BASE, _INVERSE))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * up[:-1], out=self.sums[1:])
+
+    def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one range after the other."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
+
+
 def words(texts: Texts, hashed: bool = True) -> Words:
     start, end = runs(~SPACE[texts.data], texts.offsets)
     first = np.searchsorted(start, texts.offsets)
@@ -173,19 +191,21 @@ def by_step(work: Callable[[pa.RecordBatch], pa.RecordBatch | None], column: str
 
 
 def annotated(docs: DataFrame, work: Callable[[pa.Array], dict[str, pa.Array]], fields: str,
-              keep: list[str] | None = None, text: str = "text", limit: int = STEP_BYTES) -> DataFrame:
+              keep: list[str] | None = None, text: str = "text", limit: int = STEP_BYTES,
+              key: F.Column | None = None) -> DataFrame:
     """The rows of ``docs`` with columns that ``work`` derives from their texts, a bounded part at a time.
 
     The kept columns (all, unless named) come back inside the struct ``row``, so that no name of theirs can
-    clash with the new ``fields``.  ``row.*`` restores them.
+    clash with the new ``fields``.  ``row.*`` restores them.  With a ``key`` expression, ``work`` gets its values too.
     """
     names = docs.columns if keep is None else keep
     inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row") if names else F.struct(F.lit(0)).alias("row"),
-                        F.col(text).cast("string").alias("text"))
+                        F.col(text).cast("string").alias("text"), *([] if key is None else [key.alias("key")]))
+    keyed = key is not None
     schema = T.StructType([inner.schema["row"], *T._parse_datatype_string(fields).fields])
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        made = work(part.column("text"))
+        made = work(part.column("text"), *([part.column("key")] if keyed else []))
         return pa.RecordBatch.from_arrays([part.column("row"), *made.values()], ["row", *made])
 
     return inner.mapInArrow(by_step(run, limit=limit), schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import mixing, near_duplicates, quality_classifier, secret_scan
+from bazaar.llm import mixing, near_duplicates, pieces, quality_classifier, secret_scan
 from bazaar.llm import quality_rules as quality
 
 
@@ -50,3 +52,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, a checksum of the pattern matches, and all spans."""
     found = secret_scan.scan_secrets(_table(spark, folder, "documents"), ["doc_id"])
     return found.select("row.doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_learned")
+
+
+def piece_model() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+
+
+def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding gives back the exact text."""
+    path = model_file or piece_model()
+    found = pieces.decode(pieces.encode(_table(spark, folder, "documents"), path, keep=["doc_id", "text"]), path)
+    return found.select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                        F.col("decoded").eqNullSafe(F.col("row.text")).alias("round_trip"))
