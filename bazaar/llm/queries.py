@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import mixing, near_duplicates, pieces, quality_classifier, secret_scan
+from bazaar.llm import mixing, near_duplicates, nearest_vectors, pieces, quality_classifier, secret_scan
 from bazaar.llm import quality_rules as quality
 
 
@@ -65,3 +65,10 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     found = pieces.decode(pieces.encode(_table(spark, folder, "documents"), path, keep=["doc_id", "text"]), path)
     return found.select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces",
                         F.col("decoded").eqNullSafe(F.col("row.text")).alias("round_trip"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str, factor: float = nearest_vectors.FACTOR) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one, by inner product."""
+    table = _table(spark, folder, "embeddings")
+    found = nearest_vectors.nearest_vectors(table, table.filter("vec_id % 20 = 0"), factor=factor)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
