@@ -7,8 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import mixing, near_duplicates, nearest_vectors, pieces, quality_classifier, secret_scan
+from bazaar.llm import (
+    mixing,
+    near_duplicates,
+    nearest_vectors,
+    pieces,
+    quality_classifier,
+    secret_scan,
+    warc,
+)
 from bazaar.llm import quality_rules as quality
+from bazaar.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +81,13 @@ def embedding_neighbours(spark: SparkSession, folder: str, factor: float = neare
     table = _table(spark, folder, "embeddings")
     found = nearest_vectors.nearest_vectors(table, table.filter("vec_id % 20 = 0"), factor=factor)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, read them back, and tell how each page is stored."""
+    files = warc.write_archives(warc.plan_records(_table(spark, folder, "pages")), shared_folder(spark))
+
+    return warc.read_archives(files).select(
+        F.expr("try_cast(regexp_extract(record_id, '(-?[0-9]+)$', 1) as bigint)").alias("page_id"), "payload_bytes",
+        "payload_digest", "record_type",
+        F.expr("try_cast(regexp_extract(refers_to, '(-?[0-9]+)$', 1) as bigint)").alias("refers_to"))
