@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import (
+    fuzzy_passages,
     mixing,
     near_duplicates,
     nearest_vectors,
     pieces,
     quality_classifier,
+    repeated_bytes,
     secret_scan,
     warc,
 )
@@ -91,3 +93,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.expr("try_cast(regexp_extract(record_id, '(-?[0-9]+)$', 1) as bigint)").alias("page_id"), "payload_bytes",
         "payload_digest", "record_type",
         F.expr("try_cast(regexp_extract(refers_to, '(-?[0-9]+)$', 1) as bigint)").alias("refers_to"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once long repeated byte strings are removed."""
+    found = repeated_bytes.remove_repeats(_table(spark, folder, "documents"), ["doc_id"])
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, perhaps edited, with another one."""
+    return fuzzy_passages.fuzzy_passages(_table(spark, folder, "documents")).withColumnsRenamed(
+        {"id": "doc_id", "other_id": "other_doc_id"})
