@@ -25,7 +25,7 @@ from bazaar.llm import batches as B
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Longer steps share more words, and each distinct word is filtered once a step.
-STEP_BYTES = 6_000_000
+STEP_BYTES = 4_000_000
 _TABLE_BITS = 20
 
 
@@ -210,21 +210,41 @@ def sample(texts: B.Texts, keys: np.ndarray, vocabulary: Vocabulary, sharpness:
     return out, np.concatenate([[0], upto])[first]
 
 
+def spell(ids: np.ndarray, first: np.ndarray, vocabulary: Vocabulary) -> B.Texts:
+    """The texts that pieces stand for.  ``first`` tells where the pieces of each text begin."""
+    sizes = np.diff(vocabulary.offsets)[ids]
+    data = vocabulary.data[B.ranges(vocabulary.offsets[ids], sizes)]
+    upto = np.concatenate([[0], np.cumsum(sizes)])[first]
+    some = np.diff(first) > 0
+    keep = np.ones(len(data), bool)
+    keep[upto[:-1][some]] = False  # the space that encoding put first
+    return B.Texts(data[keep], np.concatenate([[0], np.cumsum(np.diff(upto) - some)]))
+
+
 def encode(docs: DataFrame, model_file: str, key: str = "doc_id", keep: list[str] | None = None, text: str = "text",
-           seed: int = 1, sharpness: float = 1.0) -> DataFrame:
+           seed: int = 1, sharpness: float = 1.0, checked: bool = False) -> DataFrame:
     """The kept columns as the struct ``row``, and the sampled ``pieces`` of each text as vocabulary ids.
 
     A higher ``sharpness`` favours the likeliest cut, 0 makes all cuts equally likely.  A null text stays null, an
     empty one has no pieces.  Equal rows get equal pieces.  The file is read where the job starts and sent along.
+    With ``checked``, every text is decoded at once, and ``round_trip`` tells whether that gives the same bytes.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
 
     def work(column: pa.Array, keys: pa.Array) -> dict[str, pa.Array]:
-        found, first = sample(B.Texts.of(column), np.asarray(keys), vocabulary.value, sharpness)
+        texts = B.Texts.of(column)
+        found, first = sample(texts, np.asarray(keys), vocabulary.value, sharpness)
         missing = column.is_null() if column.null_count else None
-        return {"pieces": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found), mask=missing)}
+        out = {"pieces": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found), mask=missing)}
+        if checked:
+            back = spell(found, first, vocabulary.value)
+            same = np.array_equal(back.offsets, texts.offsets) and np.array_equal(back.data, texts.data)
+            out["round_trip"] = pa.array(np.ones(len(texts), bool) if same else [
+                np.array_equal(*(t.data[t.offsets[i] : t.offsets[i + 1]] for t in (back, texts))) for i in range(len(texts))])
+        return out
 
-    return B.annotated(docs, work, "pieces array<int>", keep, text, limit=STEP_BYTES, key=F.xxhash64(F.lit(seed), F.col(key)))
+    return B.annotated(docs, work, "pieces array<int>" + ", round_trip boolean" * checked, keep, text, STEP_BYTES,
+                       F.xxhash64(F.lit(seed), F.col(key)))
 
 
 def decode(encoded: DataFrame, model_file: str, pieces: str = "pieces") -> DataFrame:
@@ -233,20 +253,13 @@ def decode(encoded: DataFrame, model_file: str, pieces: str = "pieces") -> DataF
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
 
     def run(parts):
-        known = vocabulary.value
-        sizes = np.diff(known.offsets)
         for batch in parts:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 lists = part.column(pieces)
-                ids = np.asarray(lists.flatten())
                 count = np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)
-                data = known.data[B.ranges(known.offsets[ids], sizes[ids])]
-                upto = np.concatenate([[0], np.cumsum(sizes[ids])])[np.concatenate([[0], np.cumsum(count)])]
-                keep = np.ones(len(data), bool)
-                keep[upto[:-1][count > 0]] = False  # the space that encoding put first
-                ends = np.concatenate([[0], np.cumsum(np.diff(upto) - (count > 0))]).astype(np.int32)
-                texts = pa.StringArray.from_buffers(len(part), pa.py_buffer(ends), pa.py_buffer(data[keep]))
+                back = spell(np.asarray(lists.flatten()), np.concatenate([[0], np.cumsum(count)]), vocabulary.value)
+                texts = pa.StringArray.from_buffers(len(part), pa.py_buffer(back.offsets.astype(np.int32)), pa.py_buffer(back.data))
                 if lists.null_count:
                     texts = pc.if_else(lists.is_valid(), texts, None)
                 yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])

@@ -72,10 +72,8 @@ def piece_model() -> str:
 
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding gives back the exact text."""
-    path = model_file or piece_model()
-    found = pieces.decode(pieces.encode(_table(spark, folder, "documents"), path, keep=["doc_id", "text"]), path)
-    return found.select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                        F.col("decoded").eqNullSafe(F.col("row.text")).alias("round_trip"))
+    found = pieces.encode(_table(spark, folder, "documents"), model_file or piece_model(), keep=["doc_id"], checked=True)
+    return found.select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", "round_trip")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str, factor: float = nearest_vectors.FACTOR) -> DataFrame:
@@ -88,7 +86,6 @@ def embedding_neighbours(spark: SparkSession, folder: str, factor: float = neare
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives, read them back, and tell how each page is stored."""
     files = warc.write_archives(warc.plan_records(_table(spark, folder, "pages")), shared_folder(spark))
-
     return warc.read_archives(files).select(
         F.expr("try_cast(regexp_extract(record_id, '(-?[0-9]+)$', 1) as bigint)").alias("page_id"), "payload_bytes",
         "payload_digest", "record_type",
