@@ -171,7 +171,8 @@ def repeated_spans(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (key, spans) of window starts that the corpus repeats, from rows (key, text)."""
     found = stored(B.annotated(keyed, _windows_of, "runs array<struct<start long, windows long, anchor long, context long>>",
                                ["key"]).select("row.key", F.inline("runs")))
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that the join below deals both sides anew and Spark can split a frequent anchor.
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"))
     runs = stored(found.join(anchors, "anchor", "left_semi"))
     strings = stored(runs.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "windows")).alias("at")))
     size = F.col("at.windows") + length
