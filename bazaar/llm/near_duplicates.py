@@ -123,7 +123,8 @@ def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     pairs = stored(shared.join(hubs, ["band", "value"]).filter("key != hub")
                    .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    lists = stored(B.annotated(keyed.join(wanted, "key", "left_semi"), _shingle_lists, "ids binary", ["key"])
+    # Dealing both sides out by key costs the same share of the input at every size, unlike a broadcast that ends at some.
+    lists = stored(B.annotated(keyed.join(wanted.hint("merge"), "key", "left_semi"), _shingle_lists, "ids binary", ["key"])
                    .groupBy("row.key").agg(F.first("ids").alias("ids")))
     compared = (pairs.join(lists.select(F.col("key").alias("a"), F.col("ids").alias("x")), "a")
                 .join(lists.select(F.col("key").alias("b"), F.col("ids").alias("y")), "b")
