@@ -63,11 +63,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     collapse to one row and the choice does not depend on input order.  A
     ``max`` over a struct of all columns is a plain aggregate, so Spark
     combines partial maxima map-side before the shuffle and a hot key never
-    lands whole in one task.
+    lands whole in one task.  The key columns come from the grouping, which tells
+    Spark that they are unique, so it can drop joins whose columns nobody uses.
     """
     cols = df.columns
     return df.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("_latest")).select(
-        *[F.col(f"_latest.{c}").alias(c) for c in cols]
+        *[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in cols]
     )
 
 

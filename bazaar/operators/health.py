@@ -225,11 +225,13 @@ def threshold_check(thresholds: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def freshness_check(thresholds: DataFrame, sources: Mapping[str, tuple[DataFrame, str]],
-                    as_of: dt.datetime) -> DataFrame:
+                    as_of: dt.datetime | None = None) -> DataFrame:
     """Age in whole hours of each monitored table's newest row, against its allowance.
 
     ``sources`` maps a table name to ``(DataFrame, time column)``; active
-    threshold rows naming any other table get no output.
+    threshold rows naming any other table get no output.  ``as_of`` is read as
+    it is written, whatever the session's time zone; without one, the session's
+    current local time counts.
     """
     parts = [df.agg(F.lit(name).alias("src_name"), F.max(col).alias("latest_at"))
              for name, (df, col) in sources.items()]
@@ -238,7 +240,7 @@ def freshness_check(thresholds: DataFrame, sources: Mapping[str, tuple[DataFrame
         latest = latest.unionByName(p)
     active = thresholds.where(F.col("is_active") & F.col("table_name").isin(*sources.keys()))
     joined = active.join(latest, active["table_name"] == latest["src_name"])
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = F.localtimestamp() if as_of is None else F.lit(str(as_of)).cast("timestamp_ntz")
     seconds = F.timestamp_diff("SECOND", F.col("latest_at"), as_of_lit)
     age = F.floor(seconds / F.lit(3600)).cast("bigint")
     fresh = F.col("max_freshness_hours").isNull() | F.coalesce(age <= F.col("max_freshness_hours"), F.lit(False))

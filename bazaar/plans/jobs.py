@@ -43,8 +43,8 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     then the fact and dimension tables, then the report, partitioned by
     ``order_year`` so that year slices prune files.  All tables are published
     together at the end, so readers never see a mix of two builds.  With
-    ``publish_report=False`` the report is written but left unpublished for a
-    caller to validate; its path is returned under ``"rpt_orders"``.
+    ``publish_report=False`` all tables are written but left unpublished, for a
+    caller to validate the report and then publish them by the returned paths.
     """
     spark = raw["shop_orders"].sparkSession
     staged = {
@@ -75,8 +75,8 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     rpt = MO.order_report(enriched, s["stg_customers"], spark.read.parquet(paths["dim_customers"]),
                           spark.read.parquet(paths["dim_payments"]), fast_days, normal_days)
     paths["rpt_orders"] = write_version(rpt, target, "rpt_orders", REPORT_PARTITIONS)
-    ready = dict(paths) if publish_report else {k: v for k, v in paths.items() if k != "rpt_orders"}
-    commit_versions(spark, target, ready)
+    if publish_report:
+        commit_versions(spark, target, paths)
     return paths
 
 
@@ -91,16 +91,20 @@ def write_versions(tables: Mapping[str, DataFrame], target: str) -> dict[str, st
         return {name: f.result() for name, f in futures.items()}
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report version with the report's column order."""
-    return spark.read.parquet(path).select(*MO.REPORT_COLUMNS)
+def read_report(raw: Mapping[str, DataFrame] | RawTables, path: str) -> DataFrame:
+    """Read a written report version with the report's column order.
+
+    The schema comes from the models, as a report without orders has no file to take it from.
+    """
+    report = MO.build_report_models(raw).rpt_orders
+    return report.sparkSession.read.schema(report.schema).parquet(path).select(*MO.REPORT_COLUMNS)
 
 
 def order_report_build(spark: SparkSession, source: str) -> DataFrame:
     """Build every model table from the landed feeds and return the published report."""
     target = f"{workspace(spark, source)}/shop"
-    paths = build_order_report(RawTables(spark, source), target)
-    return read_report(spark, paths["rpt_orders"])
+    raw = RawTables(spark, source)
+    return read_report(raw, build_order_report(raw, target)["rpt_orders"])
 
 
 def _log_run(spark: SparkSession, target: str, name: str, status: str, started: float,
@@ -114,20 +118,20 @@ def _log_run(spark: SparkSession, target: str, name: str, status: str, started:
 def report_publish_gated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build the report, validate it with the thirteen checks, publish it only if all pass.
 
-    The check results are written either way; a failing run leaves the
-    previous ``rpt_orders`` in force and is recorded as failed in the run log.
+    The check results are written either way; a failing run leaves all
+    previous tables in force and is recorded as failed in the run log.
     """
     started = time.time()
     target = target or f"{workspace(spark, source)}/shop"
-    paths = build_order_report(RawTables(spark, source), target, publish_report=False)
-    candidate = read_report(spark, paths["rpt_orders"])
+    raw = RawTables(spark, source)
+    paths = build_order_report(raw, target, publish_report=False)
+    candidate = read_report(raw, paths["rpt_orders"])
     results_path = publish(Q.validate(candidate, Q.report_suite()), target, "rpt_orders_checks")
     summary = Q.validation_summary(spark.read.parquet(results_path)).first()
     published = bool(summary["success"])
     if published:
-        commit_version(spark, target, "rpt_orders", paths["rpt_orders"])
-    _log_run(spark, target, "shop_report", "success" if published else "failed", started,
-             summary["total"])
+        commit_versions(spark, target, paths)
+    _log_run(spark, target, "shop_report", "success" if published else "failed", started, candidate.count())
     return spark.createDataFrame(
         [(int(summary["total"]), int(summary["passed"]), published)],
         "checks_total int, checks_passed int, published boolean")

@@ -13,7 +13,8 @@ import contextvars
 import datetime as dt
 import functools
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
 from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS
 from bazaar.functions.rows import side_by_side
-from bazaar.sources.tables import RawTables, workspace
+from bazaar.sources.tables import RawTables, file_schema, workspace
 
 
 # Within one composite query, its parts share one set of raw scans and model
@@ -435,13 +436,13 @@ def table_row_counts(spark, source):
 
 def table_columns(spark, source):
     """Columns of the twelve landed tables with position and type, from the files' schemas."""
-    raw = raw_tables(spark, source)
     rows = []
     for name in RAW_SCHEMAS:
-        df = raw.get(name)
-        if df is None:
+        try:
+            schema = file_schema(spark, source, name)
+        except (PySparkException, Py4JJavaError):  # a missing or damaged table has no columns to list
             continue
-        for i, f in enumerate(df.schema.fields, start=1):
+        for i, f in enumerate(schema.fields, start=1):
             rows.append((name, f.name, i, f.dataType.simpleString().lower()))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
 
@@ -481,7 +482,8 @@ def threshold_check(spark, source):
     """
     thresholds = raw_tables(spark, source)["table_thresholds"]
     named = {r["table_name"] for r in
-             thresholds.where(F.col("is_active")).select("table_name").distinct().collect()}
+             thresholds.where(F.col("is_active") & F.col("table_name").isin(*INVENTORY_LAYERS))
+             .select("table_name").distinct().collect()}
     wanted = {n: layer for n, layer in INVENTORY_LAYERS.items() if n in named}
     tables = inventory_tables(spark, source, wanted)
     inventory = (H.table_inventory(tables, wanted) if wanted else
@@ -498,7 +500,6 @@ def freshness_sources(spark, source) -> dict:
 
 @sharing_plans
 def freshness_check(spark, source, as_of: dt.datetime | None = None):
-    as_of = as_of or dt.datetime.now()
     return H.freshness_check(raw_tables(spark, source)["table_thresholds"],
                              freshness_sources(spark, source), as_of)
 
@@ -548,9 +549,6 @@ def health_summary(spark, source):
 
 # ---- ad-hoc SQL -----------------------------------------------------------------------------
 
-_READ_ONLY_STARTS = ("select", "with", "values", "table", "(")
-
-
 def register_views(spark: SparkSession, source: str) -> list[str]:
     """Register the landed, staged, modelled and report tables as temporary views."""
     raw = raw_tables(spark, source)
@@ -563,6 +561,10 @@ def register_views(spark: SparkSession, source: str) -> list[str]:
     for name, df in report_models(spark, source).tables().items():
         df.createOrReplaceTempView(name)
         names.append(name)
+    small_shop = {"stg_demo_orders": stage_demo_orders, "stg_demo_customers": stage_demo_customers, "fct_orders": demo_facts}
+    for name, build in small_shop.items():
+        build(spark, source).createOrReplaceTempView(name)
+        names.append(name)
     return names
 
 
@@ -570,14 +572,14 @@ def run_sql(spark: SparkSession, source: str, sql: str, args: dict | None = None
     """Run one caller-written read-only statement over the registered tables.
 
     Values are passed as named parameters (``:name``), never pasted into the
-    text.  Only queries are accepted: a statement that does not start as a
-    query is refused before Spark sees it.
+    text.  The text runs as a subquery, where Spark's grammar allows nothing
+    that writes.
     """
-    text = sql.strip()
-    if not text.lower().startswith(_READ_ONLY_STARTS) or ";" in text.rstrip(";"):
-        raise ValueError("only a single read-only query is accepted")
     register_views(spark, source)
-    return spark.sql(text.rstrip(";"), args=args or {})
+    try:
+        return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args=args or {})
+    except ParseException as e:
+        raise ValueError("only a single read-only query is accepted") from e
 
 
 ADHOC_EXAMPLE_SQL = (

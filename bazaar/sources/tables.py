@@ -1,8 +1,8 @@
 """Reading landed tables and publishing model tables.
 
 Landed tables live as Parquet under one folder, one ``<name>.parquet`` per
-table.  Reads always apply the declared schema so that a drifted file fails at
-the scan instead of deep inside a join.
+table.  A read raises an error when a declared column is absent from the files,
+so that a renamed column never passes as one full of nulls.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bazaar.schemas import RAW_SCHEMAS
 
@@ -21,15 +23,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """A landed table lacks columns that its declaration names."""
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one landed table with its declared column list and types."""
     schema = RAW_SCHEMAS.get(name)
     if schema is None:
         return spark.read.parquet(table_path(folder, name))
-    # The declared schema spares a footer read per file to infer it.
+    absent = set(schema.fieldNames()) - set(file_schema(spark, folder, name).fieldNames())
+    if absent:
+        raise MissingColumns(f"{name} has no column {', '.join(sorted(absent))}")
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def file_schema(spark: SparkSession, folder: str, name: str) -> StructType:
+    """Columns and types that the table's files have."""
+    return spark.read.parquet(table_path(folder, name)).schema
+
+
 class RawTables:
     """Lazy access to the landed tables of one folder.
 
@@ -50,10 +63,8 @@ class RawTables:
     def get(self, name: str) -> DataFrame | None:
         """The table, or ``None`` when it is missing or unreadable."""
         try:
-            df = self[name]
-            df.schema  # resolves the scan, raising for a missing path
-            return df
-        except AnalysisException:
+            return self[name]  # reads a footer, which raises for a missing or damaged file
+        except (PySparkException, Py4JJavaError, MissingColumns):
             return None
 
     def names(self) -> Iterable[str]:

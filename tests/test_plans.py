@@ -45,3 +45,8 @@ def test_counters_read_only_the_columns_they_use(spark, data_dir):
     plan = _plan(raw.agg(F.count_if(F.col("order_status").isNull())))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "order_status" in scan and "customer_id" not in scan
+
+
+def test_unused_tables_are_not_scanned(spark, data_dir):
+    plan = _plan(Q.revenue_trend(spark, f"{data_dir}/sf0.001"))
+    assert "products.parquet" not in plan and "shop_customers.parquet" not in plan

@@ -185,7 +185,7 @@ def test_gated_report_publish_keeps_previous_report(spark, data_dir, scratch_dir
     assert read_published(spark, target, "rpt_orders") is None
     assert read_published(spark, target, "rpt_orders_checks").count() == 13
     built = jobs.build_order_report(Q.raw_tables(spark, folder), target)
-    assert jobs.read_report(spark, built["rpt_orders"]).count() == Q.report(spark, folder).count()
+    assert jobs.read_report(Q.raw_tables(spark, folder), built["rpt_orders"]).count() == Q.report(spark, folder).count()
 
 
 def test_adhoc_sql_is_read_only_and_parameterised(spark, data_dir):
