@@ -63,15 +63,20 @@ def choose_counts(length: np.ndarray, available: np.ndarray, budget: int) -> np.
         return available.copy()
     take = np.floor(available * (budget / total)).astype(np.int64)
     left = budget - int((length * take).sum())
-    # Give some documents back, so that the knapsack has short and long ones to work with.
-    order = np.argsort(-length, kind="stable")
-    for i in order:
+    for i in np.argsort(-length, kind="stable"):
         if left <= KNAPSACK_WORDS:
             break
         more = min(int(available[i] - take[i]), (left - KNAPSACK_WORDS // 2) // int(length[i]))
         take[i] += max(more, 0)
         left -= max(more, 0) * int(length[i])
-    # used[s]: fewest documents of the current length in a sum s; unreachable sums stay out.
+    # Some documents go back, so that the knapsack has short and long ones to work with.
+    for i in np.argsort(length, kind="stable"):
+        if left >= KNAPSACK_WORDS:
+            break
+        back = min(int(take[i]), -(-512 // int(length[i])))
+        take[i] -= back
+        left += back * int(length[i])
+    # For each sum, the length that reached it first; unreachable sums stay at -1.
     reach = np.full(left + 1, -1, np.int32)
     reach[0] = len(length)
     for i in np.flatnonzero((length <= left) & (available > take)):

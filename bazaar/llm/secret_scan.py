@@ -91,7 +91,7 @@ def tokens(texts: B.Texts) -> Tokens:
         upto = np.concatenate([[0], np.cumsum(table[data], dtype=np.int32)])
         return np.ceil(4 * (upto[end] - upto[start]) / (end - start)).astype(np.uint64)
 
-    length = np.log2(end - start).astype(np.uint64)
+    length = np.log2(np.minimum(end - start, 16)).astype(np.uint64)  # keys come in many lengths from 16 on
     signs = share(~_ALNUM)
     shape = ((length * np.uint64(5) + share(_DIGIT)) * np.uint64(5) + share(_UPPER)) * np.uint64(5) + signs
     # How much of the document is other than letters and digits tells code and configuration from prose.
