@@ -115,7 +115,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     named = docs.select(F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]).alias("row"),
                         F.col(source).cast("string").alias("source"), word_count(text).alias("size"),
                         F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
-    sized = stored(named.withColumn("range", F.pmod("draw", F.lit(RANGES)).cast("int")))
+    # Counting the words twice costs less than keeping a copy of all texts.
+    sized = named.withColumn("range", F.pmod("draw", F.lit(RANGES)).cast("int"))
     ranges = stored(sized.groupBy("source", "size", "range").agg(F.count("*").alias("n")))
     lengths = ranges.groupBy("source", "size").agg(F.sum("n").alias("n"))
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
