@@ -29,6 +29,8 @@ from bazaar.llm.storage import stored
 REVISIT_BYTES = 1000
 FILE_BYTES = 1_000_000_000
 SPLIT_BYTES = 16_000_000
+# Beyond so many ranges, a task reads several.
+MOST_TASKS = 20_000
 _MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1_000_000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -180,9 +182,11 @@ def read_archives(files: DataFrame, payloads: bool = False, split_bytes: int = S
     The digest is that of the stored payload; a revisit record, which stores none, tells that of the page it stands for.
     A damaged record is passed over, and reading goes on at the next one.
     """
+    # The rows are tiny and the work behind them is not: a fixed number keeps Spark from merging them into few tasks.
+    count = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
     ranges = (files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)),
                                                         F.lit(split_bytes).cast("long"))).alias("start"))
-              .repartition("path", "start"))
+              .repartition(min(int(count), MOST_TASKS), "path", "start"))
     names = [f.split()[0] for f in RECORD_FIELDS.split(", ")] + ["payload"] * payloads
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
