@@ -4,6 +4,7 @@ from bazaar.functions.expressions import (
     blank_to_null,
     category_label,
     latest_per_key,
+    payment_code,
     payment_label,
     period_label,
     ratio_half_up,
@@ -13,6 +14,6 @@ from bazaar.functions.expressions import (
 )
 
 __all__ = [
-    "blank_to_null", "category_label", "latest_per_key", "payment_label", "period_label",
+    "blank_to_null", "category_label", "latest_per_key", "payment_code", "payment_label", "period_label",
     "ratio_half_up", "round_half_up", "trim_lower", "trim_upper",
 ]

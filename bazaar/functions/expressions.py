@@ -93,7 +93,25 @@ PAYMENT_LABELS = {
 }
 
 
+# Short codes of the same types, for narrow columns; other codes show as a question mark.
+PAYMENT_CODES = {
+    "credit_card": "CC",
+    "boleto": "BL",
+    "voucher": "VC",
+    "debit_card": "DC",
+    "not_defined": "OT",
+}
+
+
+def _looked_up(names: dict[str, str], c: Column) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), c)
+
+
 def payment_label(c: Column) -> Column:
     """Readable payment type, falling back to the code itself."""
-    labels = F.create_map(*[x for k, v in PAYMENT_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(labels, c), c)
+    return F.coalesce(_looked_up(PAYMENT_LABELS, c), c)
+
+
+def payment_code(c: Column) -> Column:
+    """Two-letter code of a payment type, or ``?``."""
+    return F.coalesce(_looked_up(PAYMENT_CODES, c), F.lit("?"))

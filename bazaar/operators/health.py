@@ -149,6 +149,15 @@ def recent_activity(activity_log: DataFrame, n: int = 10) -> DataFrame:
         "agent_name", "run_time", "status", "summary", "slack_channel")
 
 
+def console_activity(activity_log: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` newest notes as the console shows them: a light for the status, the time cut to the minute."""
+    status = F.col("status")
+    light = F.when(status == "success", "green").when(status == "warning", "yellow").otherwise("red")
+    return recent_activity(activity_log, n).select(
+        light.alias("light"), "agent_name", F.date_format("run_time", "yyyy-MM-dd HH:mm").alias("run_time"),
+        "slack_channel", "summary")
+
+
 def _table_shares(inventory: DataFrame) -> DataFrame:
     return inventory.agg(F.count_if(F.col("healthy")).alias("healthy_tables"),
                          F.count(F.lit(1)).alias("total_tables"))

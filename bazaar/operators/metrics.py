@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions import category_label, period_label, ratio_half_up
+from bazaar.functions import category_label, payment_code, payment_label, period_label, ratio_half_up
 from bazaar.functions.rows import ordered_result, side_by_side
 
 MONEY = "decimal(18,2)"
@@ -73,20 +73,27 @@ def _mean(value: Column, places: int, out_type: str) -> Column:
     return ratio_half_up(F.sum(value), F.count(value), places, out_type)
 
 
-def kpi_columns() -> list[Column]:
-    """The six headline measures, as aggregate expressions over report rows."""
-    delivered_value = F.when(F.col("is_delivered"), F.col("total_order_value"))
-    delivered_days = F.when(F.col("is_delivered"), F.col("days_to_deliver"))
-    total = _orders()
-    delivered_rows = F.count(F.when(F.col("is_delivered"), F.lit(1)))
-    retained = F.count(F.when(F.col("customer_segment") != F.lit("One Time"), F.lit(1)))
+def kpi_parts() -> dict[str, Column]:
+    """Sums and counts over report rows from which the headline measures follow; parts of groups add up."""
+    value = F.when(F.col("is_delivered"), F.col("total_order_value"))
+    days = F.when(F.col("is_delivered"), F.col("days_to_deliver"))
+    return {
+        "orders": _orders(), "value": F.sum(value), "valued": F.count(value), "days": F.sum(days), "timed": F.count(days),
+        "delivered": F.count(F.when(F.col("is_delivered"), F.lit(1))),
+        "retained": F.count(F.when(F.col("customer_segment") != F.lit("One Time"), F.lit(1))),
+    }
+
+
+def kpi_columns(parts: dict[str, Column] | None = None) -> list[Column]:
+    """The six headline measures, from report rows or from given sums of their parts."""
+    p = parts or kpi_parts()
     return [
-        total.alias("total_orders"),
-        F.sum(delivered_value).cast(MONEY).alias("total_revenue"),
-        _mean(delivered_value, 2, MONEY).alias("avg_order_value"),
-        _mean(delivered_days, 1, RATE).alias("avg_delivery_days"),
-        ratio_half_up(delivered_rows * 100, total, 1, RATE).alias("delivery_rate"),
-        ratio_half_up(retained * 100, total, 1, RATE).alias("retention_rate"),
+        p["orders"].alias("total_orders"),
+        p["value"].cast(MONEY).alias("total_revenue"),
+        ratio_half_up(p["value"], p["valued"], 2, MONEY).alias("avg_order_value"),
+        ratio_half_up(p["days"], p["timed"], 1, RATE).alias("avg_delivery_days"),
+        ratio_half_up(p["delivered"] * 100, p["orders"], 1, RATE).alias("delivery_rate"),
+        ratio_half_up(p["retained"] * 100, p["orders"], 1, RATE).alias("retention_rate"),
     ]
 
 
@@ -208,17 +215,20 @@ def state_revenue_rank(sliced: DataFrame, n: int = 10) -> DataFrame:
 def kpi_cube(rpt: DataFrame) -> DataFrame:
     """Headline figures for every combination of year, segment, state and category.
 
-    One ``cube`` aggregate reads the report once; Spark expands each row into
-    its sixteen grouping sets and combines them map-side.  Cells whose group
-    value is null (rather than rolled up) are not slices and are dropped.  The
-    all-'all' row comes from a plain aggregate, which yields a row even for an
-    empty report.
+    The orders are summed once per year, segment, state and category, and only
+    those few sums are expanded into the sixteen grouping sets of the cube.  Cells
+    whose group value is null (rather than rolled up) are not slices and are
+    dropped.  The all-'all' row comes from a plain aggregate of the same sums,
+    which yields a row even for an empty report.
     """
     keys = ["order_year", "customer_segment", "customer_state", "primary_category"]
     names = ["period", "segment", "state", "category"]
     measures = ["total_orders", "total_revenue", "avg_order_value", "avg_delivery_days",
                 "delivery_rate", "retention_rate"]
-    cube = rpt.cube(*keys).agg(*kpi_columns(), *[F.grouping(k).alias(f"g_{k}") for k in keys])
+    parts = kpi_parts()
+    summed = rpt.groupBy(*keys).agg(*[part.alias(name) for name, part in parts.items()])
+    measured = kpi_columns({name: F.coalesce(F.sum(name), F.lit(0)) if name == "orders" else F.sum(name) for name in parts})
+    cube = summed.cube(*keys).agg(*measured, *[F.grouping(k).alias(f"g_{k}") for k in keys])
     keep = ~F.lit(True)
     for k in keys:
         keep = keep | (F.col(f"g_{k}") == 0)
@@ -229,7 +239,7 @@ def kpi_cube(rpt: DataFrame) -> DataFrame:
         for k, out in zip(keys, names)
     ]
     slices = cube.where(keep).select(*labels, *measures)
-    whole = business_kpis(rpt).select(*[F.lit(ALL).alias(n) for n in names], *measures)
+    whole = summed.agg(*measured).select(*[F.lit(ALL).alias(n) for n in names], *measures)
     return whole.unionByName(slices)
 
 
@@ -484,6 +494,13 @@ def category_display_labels(rpt: DataFrame, width: int = 20) -> DataFrame:
             .select("primary_category", category_label(F.col("primary_category"), width).alias("label")))
 
 
+def payment_display_labels(rpt: DataFrame) -> DataFrame:
+    """One row per distinct primary payment type with its readable name and short code."""
+    kind = F.col("primary_payment_type")
+    return (rpt.where(kind.isNotNull()).select(kind).distinct()
+            .select(kind, payment_label(kind).alias("label"), payment_code(kind).alias("short_label")))
+
+
 def category_monthly_trend(rpt: DataFrame) -> DataFrame:
     """Orders, revenue and delivered orders per category and calendar month."""
     return (rpt.where(F.col("primary_category").isNotNull())

@@ -18,8 +18,10 @@ from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators import audits as A
 from bazaar.operators import demo as D
 from bazaar.operators import health as H
+from bazaar.operators import merchandise as ME
 from bazaar.operators import metrics as M
 from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
@@ -214,6 +216,29 @@ def category_display_labels(spark, source):
     return M.category_display_labels(report(spark, source))
 
 
+def payment_display_labels(spark, source):
+    return M.payment_display_labels(report(spark, source))
+
+
+def product_sales_ranking(spark, source):
+    m = report_models(spark, source)
+    return ME.product_sales_ranking(m.stg_order_items, m.stg_orders, m.stg_products)
+
+
+def category_affinity(spark, source):
+    m = report_models(spark, source)
+    return ME.category_affinity(m.stg_order_items, m.stg_orders, m.stg_customers, m.stg_products)
+
+
+def payment_reconciliation(spark, source):
+    m = report_models(spark, source)
+    return A.payment_reconciliation(m.fct_shop_orders, m.dim_payments)
+
+
+def raw_link_audit(spark, source):
+    return A.link_audit(raw_tables(spark, source))
+
+
 def category_monthly_trend(spark, source):
     return M.category_monthly_trend(report(spark, source))
 
@@ -463,6 +488,10 @@ def recent_activity(spark, source):
     return H.recent_activity(raw_tables(spark, source)["activity_log"])
 
 
+def console_activity(spark, source):
+    return H.console_activity(raw_tables(spark, source)["activity_log"])
+
+
 @sharing_plans
 def run_health_score(spark, source):
     return H.run_health_score(table_inventory(spark, source), run_statistics(spark, source))

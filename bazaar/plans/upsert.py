@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.operators import models as MO
+from bazaar.functions import trim_lower
 from bazaar.operators import staging as ST
 
 
@@ -44,9 +45,16 @@ def affected_orders(raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]
         .union(links.join(_ids(batch["shop_customers"], "customer_id", "customer_id"), "customer_id")
                .select("order_id"))
     )
+    changed_products = []
     if "products" in batch:
-        changed_products = _ids(batch["products"], "product_id", "product_id")
-        touched = touched.union(raw["order_lines"].join(changed_products, "product_id").select("order_id"))
+        changed_products.append(_ids(batch["products"], "product_id", "product_id"))
+    if "category_translation" in batch:  # a late translation renames the category of known products
+        name = trim_lower("product_category_name").alias("category")
+        renamed = batch["category_translation"].select(name).distinct()
+        changed_products.append(_ids(raw["products"].select("product_id", name).join(renamed, "category", "left_semi"),
+                                     "product_id", "product_id"))
+    for changed in changed_products:
+        touched = touched.union(raw["order_lines"].join(changed, "product_id").select("order_id"))
     touched = touched.distinct()
 
     # The touched orders' links after the batch: re-stage only their rows.

@@ -9,6 +9,7 @@ from bazaar.operators import health_sql as HS
 from bazaar.operators import metrics_sql as XS
 from bazaar.operators import models_sql as MS
 from bazaar.operators import quality_sql as QS
+from bazaar.operators import reviews_sql as RS
 from bazaar.plans import queries as Q
 from tests.duck import assert_same_rows
 
@@ -58,6 +59,9 @@ PAIRS = [
     (Q.latest_run_per_job, HS.LATEST_RUN_PER_JOB_SQL),
     (Q.seller_state_flows, XS.SELLER_STATE_FLOWS_SQL),
     (Q.payment_installment_profile, XS.PAYMENT_INSTALLMENT_PROFILE_SQL),
+    (Q.product_sales_ranking, RS.PRODUCT_SALES_RANKING_SQL), (Q.category_affinity, RS.CATEGORY_AFFINITY_SQL),
+    (Q.payment_reconciliation, RS.PAYMENT_RECONCILIATION_SQL), (Q.raw_link_audit, RS.RAW_LINK_AUDIT_SQL),
+    (Q.payment_display_labels, RS.PAYMENT_DISPLAY_LABELS_SQL), (Q.console_activity, RS.CONSOLE_ACTIVITY_SQL),
 ]
 
 
