@@ -8,6 +8,8 @@ away from zero from exact sums, never from doubles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -494,6 +496,24 @@ def category_display_labels(rpt: DataFrame, width: int = 20) -> DataFrame:
             .select("primary_category", category_label(F.col("primary_category"), width).alias("label")))
 
 
+def insight_findings(rpt: DataFrame) -> DataFrame:
+    """The findings of the insights run in one table; measures that a finding lacks are null."""
+    found = {
+        "segments": (segment_revenue(rpt), "customer_segment", ("orders", "revenue")),
+        "fastest_states": (fastest_states(rpt), "customer_state", ("orders", "avg_days")),
+        "slowest_states": (slowest_states(rpt), "customer_state", ("orders", "avg_days")),
+        "delivery_speed": (value_by_delivery_speed(rpt), "delivery_speed_tier", ("orders", "avg_value")),
+        "weekdays": (busiest_weekdays(rpt), "order_day_of_week", ("orders",)),
+        "payments": (payment_revenue(rpt), "primary_payment_type", ("orders", "revenue")),
+        "repeat_share": (repeat_revenue_share(rpt), "customer_type", ("revenue", "share_pct")),
+    }
+    types = {"orders": "bigint", "revenue": MONEY, "avg_value": MONEY, "avg_days": RATE, "share_pct": RATE}
+    return reduce(DataFrame.unionAll, [
+        rows.select(F.lit(name).alias("finding"), F.col(group).cast("string").alias("group_key"),
+                    *[(F.col(c) if c in measures else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+        for name, (rows, group, measures) in found.items()])
+
+
 def payment_display_labels(rpt: DataFrame) -> DataFrame:
     """One row per distinct primary payment type with its readable name and short code."""
     kind = F.col("primary_payment_type")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import demo as D
 from bazaar.operators import health as H
+from bazaar.operators import metrics as M
 from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
@@ -269,6 +270,19 @@ def quality_audit(spark: SparkSession, source: str, log_path: str) -> DataFrame:
         "yellow_items array<string>, log_status string")
 
 
+def daily_insights(spark: SparkSession, source: str, log_path: str, target: str | None = None) -> DataFrame:
+    """Write the day's findings, append one activity-log row about the run, and return the findings."""
+    from bazaar.plans.queries import report
+
+    target = target or f"{workspace(spark, source)}/reports"
+    findings = spark.read.parquet(publish(M.insight_findings(report(spark, source)), target, "daily_insights"))
+    summary = f"Daily insights: {findings.count()} rows on segments, delivery, weekdays, payments and repeat buyers."
+    entry = spark.createDataFrame([("insights", "success", summary, None)],
+                                  "agent_name string, status string, summary string, slack_channel string")
+    append_activity(entry, log_path)
+    return findings
+
+
 def report_narrative(stats: DataFrame) -> DataFrame:
     """Plain-text daily business summary from the one-row daily report statistics."""
     def pairs(col: str):
