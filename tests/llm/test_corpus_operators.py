@@ -243,6 +243,12 @@ def test_edited_passages_are_found(spark, nothing):
     assert fuzzy_passages.fuzzy_passages(nothing).collect() == []
 
 
+def test_long_runs_of_one_word_meet_each_other(spark):
+    rows = [(i, f"{prose(20 + i, 60)} {'spam ' * n}{prose(40 + i, 60)}") for i, n in enumerate((20, 80, 70, 25, 15, 30))]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((r["id"], r["other_id"])) for r in found} == {frozenset((1, 2))}
+
+
 def test_chains_are_collinear():
     chain = fuzzy_passages.chains([(0, 0), (10, 10), (20, 5), (22, 21), (500, 500)])[0]
     assert chain == [(0, 0), (10, 10), (22, 21)]
