@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,10 @@ def ensure_table(spark: SparkSession, path: str, name: str) -> None:
     """Create the raw table folder with its typed schema unless it already exists."""
     try:
         spark.read.parquet(path).schema
-    except Exception:  # absent: write an empty table carrying the schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        # Absent, or a folder without files: write an empty table carrying the schema.
         spark.createDataFrame([], RAW_SCHEMAS[name]).write.mode("append").parquet(path)
 
 

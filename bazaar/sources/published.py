@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,10 @@ def published_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest published version of ``name``, or ``None`` if never published."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
-    except Exception:  # no publication log yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no publication log yet
     row = (log.where(F.col("table_name") == name)
            .orderBy(F.desc("published_at"), F.desc("version")).select("path").first())
     return row["path"] if row else None

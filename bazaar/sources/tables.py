@@ -87,10 +87,11 @@ def workspace(spark: SparkSession, source_folder: str) -> str:
 def lineage_folder(spark: SparkSession, fallback: str) -> str:
     """Fresh folder for intermediate tables written only to cut lineage.
 
-    Taken under the cluster's shared ``spark.checkpoint.dir`` when the
-    session names one, else under ``fallback``.
+    Taken under the session's checkpoint folder or the cluster's shared
+    ``spark.checkpoint.dir`` when there is one, else under ``fallback``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or fallback)
     return f"{root.rstrip('/')}/bazaar-lineage/{uuid.uuid4().hex}"
 
 
