@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm import batches as B
+from bazaar.llm.storage import stored
 
 # Kind, pattern, group whose length counts, least length.  Case is ignored for ASCII letters of the names only.
 PATTERNS = (
@@ -29,8 +30,10 @@ LEARNED = "learned"
 KINDS = [kind for kind, *_ in PATTERNS] + [LEARNED]
 MASK = "[SECRET]"
 
-# The field is fitted on about so many distinct texts, chosen by hash.
+# The field is fitted on about so many distinct texts, chosen by hash, and on so many more that hold a secret: where
+# secrets are rare, a draw from all texts would have none.
 TRAINING_TEXTS = 15_000
+SECRET_TEXTS = 500
 OUTSIDE, BEGIN, INSIDE = range(3)
 WEIGHT_BITS = 16
 WINDOW = 12
@@ -206,12 +209,31 @@ def learned_spans(texts: B.Texts, field: Field) -> list[tuple[int, int, int, int
     return [f[:4] for f in found]
 
 
-def train_field(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS) -> Field | None:
-    """Fit the field on about ``most`` distinct texts, in one task.  None if no pattern occurs in them."""
+def _holds_secret(column: pa.Array) -> dict[str, pa.Array]:
+    texts = B.Texts.of(column)
+    hit = np.zeros(len(texts), bool)
+    hit[[doc for doc, *_ in pattern_spans(texts)]] = True
+    return {"hit": pa.array(hit)}
+
+
+def training_texts(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS,
+                   secret: int = SECRET_TEXTS) -> DataFrame:
+    """Distinct texts (text, draw): about ``most`` of all, and about ``secret`` of those in which a pattern occurs."""
+    drawn = docs.select(F.col(text).cast("string").alias("text"),
+                        F.xxhash64(F.lit(5), F.col(text).cast("string")).alias("draw")).filter("text is not null")
+    place = F.abs(F.col("draw") / float(2**63))
     share = min(1.0, most / max(docs.count(), 1))
-    draw = F.xxhash64(F.lit(5), F.col(text).cast("string"))
-    chosen = (docs.select(F.col(text).cast("string").alias("text"), draw.alias("draw")).filter("text is not null")
-              .filter(F.abs(F.col("draw") / float(2**63)) <= share).dropDuplicates(["draw"]))
+    chosen = place <= share
+    if share < 1:
+        hits = stored(B.annotated(drawn, _holds_secret, "hit boolean", ["draw"]).filter("hit").select("row.draw").distinct())
+        some = hits.filter(place <= secret / max(hits.count(), 1)).collect()  # about as many as asked for
+        chosen |= F.col("draw").isin([r["draw"] for r in some])
+    return drawn.filter(chosen).dropDuplicates(["draw"])
+
+
+def train_field(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS) -> Field | None:
+    """Fit the field on the training texts, in one task.  None if no pattern occurs in any text."""
+    chosen = training_texts(docs, text, most)
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         rows, marks = [], []

@@ -156,6 +156,15 @@ def test_the_field_finds_secrets_that_no_pattern_names():
     assert len({f[0] for f in found} - {40}) >= 36 and not any(f[0] == 40 for f in found)
 
 
+def test_the_field_trains_on_rare_secrets(spark):
+    # A key made up for the test, in one of 400 texts, of which a draw of about ten trains the field.
+    rows = [(prose(i, 30) + (" " + "0a" * 20 if i == 399 else ""),) for i in range(400)]
+    table = spark.createDataFrame(rows, "text string")
+    chosen = [r["text"] for r in secret_scan.training_texts(table, most=10).collect()]
+    assert rows[399][0] in chosen and len(chosen) < 40
+    assert secret_scan.train_field(table, most=10) is not None
+
+
 def test_viterbi_equals_trying_all_tags():
     rng = np.random.default_rng(4)
     for _ in range(60):
