@@ -261,6 +261,21 @@ def train_field(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS)
     return fitted and Field(np.frombuffer(fitted["emit"]).reshape(-1, 3), np.frombuffer(fitted["step"]).reshape(3, 3))
 
 
+def uncovered(data: np.ndarray, start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The parts of a range that no span covers, without white space at their ends."""
+    parts = []
+    for low, high, _ in [*sorted(spans), (end, end, 0)]:
+        a, b = start, min(low, end)
+        while a < b and B.SPACE[data[a]]:
+            a += 1
+        while a < b and B.SPACE[data[b - 1]]:
+            b -= 1
+        if a < b:
+            parts.append((a, b))
+        start = max(start, high)
+    return parts
+
+
 def _code_points(texts: B.Texts, doc: int, places: list[int]) -> list[int]:
     begin, end = texts.offsets[doc], texts.offsets[doc + 1]
     heads = np.cumsum((texts.data[begin:end] & 0xC0) != 0x80)
@@ -275,9 +290,9 @@ def scan_secrets(docs: DataFrame, keep: list[str] | None = None, text: str = "te
     """The kept columns as the struct ``row``, and what each text hides.
 
     ``n_assign``, ``n_access``, ``n_hex`` and ``n_learned`` count the spans of each kind.  ``base_sha256`` is the
-    checksum of the pattern spans, ``spans`` lists all as kind:start:end in characters, by start, then kind.  A learned
-    span that touches a pattern span adds nothing and is left out.  With ``masked``, ``clean`` is the text with every
-    span replaced.  A null text has no spans, and ``clean`` is then null too.
+    checksum of the pattern spans, ``spans`` lists all as kind:start:end in characters, by start, then kind.  Of a
+    learned span, the parts that no pattern span covers count, such as the end of a password after a sign at which the
+    pattern stops.  With ``masked``, ``clean`` is the text with every span replaced.  A null text has no spans, and ``clean`` is then null too.
     """
     model = docs.sparkSession.sparkContext.broadcast(train_field(docs, text))
     nothing = hashlib.sha256(b"").hexdigest()
@@ -288,8 +303,9 @@ def scan_secrets(docs: DataFrame, keep: list[str] | None = None, text: str = "te
         for span in pattern_spans(texts):
             by_doc.setdefault(span[0], []).append(span[1:])
         for doc, start, end, kind in learned_spans(texts, model.value) if model.value else ():
-            if all(e <= start or s >= end for s, e, _ in by_doc.get(doc, ())):
-                by_doc.setdefault(doc, []).append((start, end, kind))
+            known = by_doc.get(doc, [])
+            if parts := uncovered(texts.data, start, end, known):
+                by_doc[doc] = known + [(a, b, kind) for a, b in parts]
         counts, sums, lists = np.zeros((len(KINDS), n), np.int64), [nothing] * n, [""] * n
         clean = column.to_pylist() if masked and by_doc else None
         for doc, spans in by_doc.items():

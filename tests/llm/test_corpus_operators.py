@@ -162,9 +162,21 @@ def test_the_field_trains_on_rare_secrets(spark):
     table = spark.createDataFrame(rows, "text string")
     chosen = [r["text"] for r in secret_scan.training_texts(table, most=10).collect()]
     assert rows[399][0] in chosen and len(chosen) < 40
+    assert rows[399][0] not in [r["text"] for r in secret_scan.training_texts(table, most=10, secret=0).collect()]
     assert secret_scan.train_field(table, most=10) is not None
 
 
+def test_the_end_of_a_password_is_masked_too(spark):
+    # Passwords made up for the test; the pattern stops at the first "!".
+    rows = [(i, f"{prose(i, 30)} password={prose(i + 300, 9).replace(' ', '')[:10]}{'!x$9Q' * (i < 5)} {prose(i + 600, 30)}")
+            for i in range(120)]
+    masked = secret_scan.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(masked) == 120 and not any("$9Q" in r["text"] for r in masked)
+    data = np.frombuffer(b"ab cd ef gh", np.uint8)
+    assert secret_scan.uncovered(data, 0, 11, [(6, 8, 0), (3, 5, 0)]) == [(0, 2), (9, 11)]
+    assert secret_scan.uncovered(data, 3, 5, [(0, 8, 0)]) == []
+
+
 def test_viterbi_equals_trying_all_tags():
     rng = np.random.default_rng(4)
     for _ in range(60):
