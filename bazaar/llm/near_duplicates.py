@@ -5,7 +5,9 @@ Poisson process whose rate is its weight; each arrival falls into a random regis
 shingle that reached it first.  Two documents agree in a register with the probability Jaccard similarity of their
 weights.  A shingle stops as soon as its next arrival is later than the latest register.
 
-Runs of registers form bands.  Documents that share a band are compared with a few hubs of that band, by the exact
+Runs of registers form bands.  Links are judged by the share of common shingles, however often each occurs, so a
+document with repeated shingles also gets the bands of the sketch in which every shingle weighs one.  Without repeats
+both sketches are the same.  Documents that share a band are compared with a few hubs of that band, by the exact
 share of common shingles, and links join into classes.
 """
 
@@ -66,16 +68,27 @@ def prob_min_hash(doc: np.ndarray, ids: np.ndarray, weight: np.ndarray, n_docs:
     return winner.reshape(n_docs, registers)
 
 
+def band_values(doc: np.ndarray, ids: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """The value of every band of every document, as an array (n_docs, bands); different bands never share a value."""
+    won = prob_min_hash(doc, ids, weight.astype(np.float64), n_docs, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+    band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), won.shape[:2])
+    for k in range(BAND_ROWS):
+        band = B.mix(band + won[:, :, k])
+    return band
+
+
 def _bands(column: pa.Array) -> dict[str, pa.Array]:
     texts = B.Texts.of(column)
     doc, ids, count = shingles(texts)
-    won = prob_min_hash(doc, ids, count.astype(np.float64), len(texts), BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-    band = np.zeros(won.shape[:2], np.uint64)
-    for k in range(BAND_ROWS):
-        band = B.mix(band + won[:, :, k])
-    empty = np.bincount(doc, minlength=len(texts)) == 0
-    ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, BANDS))]).astype(np.int32)
-    return {"bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(band[~empty].ravel().view(np.int64)))}
+    weighted = band_values(doc, ids, count, len(texts))
+    plain, repeats = weighted.copy(), np.zeros(len(texts), bool)
+    repeats[doc[count > 1]] = True
+    some, place = repeats[doc], np.cumsum(repeats) - 1
+    plain[repeats] = band_values(place[doc[some]], ids[some], np.ones(int(some.sum())), int(repeats.sum()))
+    full = np.bincount(doc, minlength=len(texts)) > 0
+    wanted = np.hstack([np.broadcast_to(full[:, None], weighted.shape), weighted != plain])
+    ends = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
+    return {"bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.hstack([weighted, plain])[wanted].view(np.int64)))}
 
 
 def _shingle_lists(column: pa.Array) -> dict[str, pa.Array]:
@@ -112,15 +125,15 @@ def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     sketched = B.annotated(keyed, _bands, "bands array<long>", ["key"])
     distinct = sketched.groupBy("row.key").agg(F.first("bands").alias("bands"))
-    bands = stored(distinct.select("key", F.posexplode("bands").alias("band", "value")))
-    groups = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = stored(bands.join(groups, ["band", "value"]))
+    bands = stored(distinct.select("key", F.explode("bands").alias("value")))
+    groups = bands.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(bands.join(groups, "value"))
     central = shared.groupBy("key").agg(F.sum("n").alias("weight"))
-    rank = Window.partitionBy("band", "value").orderBy(F.desc("weight"), "key")
+    rank = Window.partitionBy("value").orderBy(F.desc("weight"), "key")
     # Spark cuts each map task's part of a group to the first ranks before the shuffle.
     hubs = (shared.join(central, "key").withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= HUBS)
-            .select("band", "value", F.col("key").alias("hub")))
-    pairs = stored(shared.join(hubs, ["band", "value"]).filter("key != hub")
+            .select("value", F.col("key").alias("hub")))
+    pairs = stored(shared.join(hubs, "value").filter("key != hub")
                    .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     # Dealing both sides out by key costs the same share of the input at every size, unlike a broadcast that ends at some.

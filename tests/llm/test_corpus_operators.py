@@ -107,6 +107,15 @@ def test_near_duplicates_form_classes(docs, nothing, texts):
     assert kept.columns == docs.columns and near_duplicates.drop_near_duplicates(nothing).count() == 0
 
 
+def test_copies_that_repeat_a_paragraph_are_near_duplicates(spark):
+    rows = []
+    for i in range(30):
+        text = prose(1000 + i, 300)
+        rows += [(2 * i, text), (2 * i + 1, text + (" " + " ".join(text.split()[-60:])) * 20)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(60)}
+
+
 def test_sketches_estimate_probability_jaccard():
     ids = np.arange(300, dtype=np.uint64) + np.uint64(10**6)
     x, y = np.ones(300), np.ones(300)
