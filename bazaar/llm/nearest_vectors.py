@@ -102,6 +102,24 @@ def search_tree(vectors: np.ndarray, tree: tuple, longest: float, queries: np.nd
     return found, best
 
 
+def settle_ties(vectors: np.ndarray, queries: np.ndarray, found: np.ndarray, best: np.ndarray, k: int) -> None:
+    """Where more vectors may tie for place k than were kept, find the first ones among all vectors anew, in place.
+
+    Equal products go to the vector that comes first.
+    """
+    most = found.shape[1]
+    if most == len(vectors) or most < k:
+        return
+    blur = 1e-12 * np.sqrt((queries**2).sum(axis=1) * (vectors**2).sum(axis=1).max())
+    kth = -np.partition(-best, k - 1, axis=1)[:, k - 1]
+    for q in np.flatnonzero(kth - best.min(axis=1) <= blur):
+        rough = vectors @ queries[q]
+        near = np.flatnonzero(rough >= np.partition(rough, -most)[-most] - blur[q])
+        score = (queries[q] * vectors[near]).sum(axis=1)
+        first = np.lexsort((near, -score))[:most]
+        found[q], best[q] = near[first], score[first]
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector: str) -> DataFrame:
     """Rows (id, vector) with an id and a vector of finite numbers, not all of them zero."""
     return (table.select(F.col(id_col).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
@@ -151,7 +169,8 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, id_col: str = "vec_id"
                 tree, asked = np.load(io.BytesIO(tree)), np.load(io.BytesIO(asked))
                 vectors, ids, wanted = tree["vectors"], tree["ids"], asked["vectors"]
                 most = min(k + 1 + SPARE, len(vectors))
-                found, _ = search_tree(vectors, (tree["order"], tree["nodes"], tree["spans"]), longest, wanted, most, factor)
+                found, best = search_tree(vectors, (tree["order"], tree["nodes"], tree["spans"]), longest, wanted, most, factor)
+                settle_ties(vectors, wanted, found, best, k + 1)  # vectors are in the order of their smallest ids
                 query = np.repeat(np.arange(len(wanted)), most)
                 entry = found.ravel()
                 query, entry = query[entry >= 0], entry[entry >= 0]

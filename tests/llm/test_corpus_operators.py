@@ -314,6 +314,30 @@ def test_nearest_vectors_equal_a_full_search(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_many_tied_vectors_go_to_the_smaller_ids(spark):
+    known = np.random.default_rng(10).permutation([[int(b) for b in f"{i:010b}"] for i in range(1, 1024)])
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(known)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in nearest_vectors.nearest_vectors(table, table.filter("vec_id % 50 = 0")).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["id"])
+    for i in range(0, 1023, 50):
+        assert found[i] == [j for j in np.lexsort((np.arange(1023), -(known @ known[i]))) if j != i][:20]
+
+
+def test_relaxed_search_finds_nine_in_ten_neighbours(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    table = nearest_vectors.usable_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding")
+    rows = table.distinct().toPandas()
+    ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"])
+    found = queries.embedding_neighbours(spark, folder).groupBy("query_id").agg({"score": "collect_list"}).collect()
+    hits = total = 0
+    for query, scores in found:
+        others = vectors[ids != query] @ vectors[ids == query][0]
+        last = np.sort(others)[-20:][0]
+        hits, total = hits + sum(s >= last - 1e-9 for s in scores), total + min(20, len(others))
+    assert len(found) == (ids % 20 == 0).sum() > 0 and hits >= 0.9 * total
+
+
 @pytest.fixture(scope="module")
 def model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
