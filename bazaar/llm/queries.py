@@ -16,6 +16,7 @@ from bazaar.llm import (
     quality_classifier,
     repeated_bytes,
     secret_scan,
+    top_scores,
     warc,
 )
 from bazaar.llm import quality_rules as quality
@@ -83,6 +84,13 @@ def embedding_neighbours(spark: SparkSession, folder: str, factor: float = neare
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def embedding_top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty embeddings with the highest integer inner product for every twentieth one."""
+    table = _table(spark, folder, "embeddings")
+    found = top_scores.top_scores(table, table.filter("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives, read them back, and tell how each page is stored."""
     files = warc.write_archives(warc.plan_records(_table(spark, folder, "pages")), shared_folder(spark))

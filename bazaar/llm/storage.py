@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint folder.
 
-    A session without one, such as a local trial, gets a temporary folder that it then keeps.
+    A local session without one gets a temporary folder that it then keeps.  On a cluster the folder must be set, as
+    executors cannot read what another machine keeps to itself.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="bazaar-")
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
