@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bazaar.functions import ratio_half_up
 from bazaar.functions.rows import left_join_on_nullable
 from bazaar.operators import staging
+from bazaar.schemas import REPORT_SCHEMA
 
 MONEY = "decimal(18,2)"
 
@@ -191,15 +192,7 @@ def payment_dimension(payments: DataFrame) -> DataFrame:
     )
 
 
-REPORT_COLUMNS = (
-    "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
-    "customer_segment", "order_status", "ordered_at", "approved_at", "shipped_at",
-    "delivered_at", "estimated_delivery_at", "is_delivered", "is_canceled", "days_to_deliver",
-    "days_early_or_late", "delivery_status", "delivery_speed_tier", "total_items", "total_price",
-    "total_freight", "total_order_value", "primary_category", "primary_payment_type",
-    "total_payment_value", "freight_pct_of_order", "order_year", "order_month_num",
-    "order_day_of_week",
-)
+REPORT_COLUMNS = tuple(REPORT_SCHEMA.fieldNames())
 
 
 def order_report(facts: DataFrame, customers: DataFrame, customer_dim: DataFrame,

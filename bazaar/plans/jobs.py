@@ -25,10 +25,9 @@ from bazaar.operators import metrics as M
 from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
-from bazaar.schemas import RUN_LOG
+from bazaar.schemas import REPORT_SCHEMA, REPORT_TABLE, RUN_LOG
 from bazaar.sources.activity import append_activity
-from bazaar.sources.published import (commit_version, commit_versions, publish, read_published,
-                                      write_version)
+from bazaar.sources.published import commit_version, commit_versions, publish, published_path, write_version
 from bazaar.sources.tables import RawTables, json_record, lineage_folder, workspace
 
 REPORT_PARTITIONS = ("order_year",)
@@ -46,6 +45,7 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     together at the end, so readers never see a mix of two builds.  With
     ``publish_report=False`` all tables are written but left unpublished, for a
     caller to validate the report and then publish them by the returned paths.
+    Without the feed of sellers their two tables are left out.
     """
     spark = raw["shop_orders"].sparkSession
     staged = {
@@ -54,8 +54,9 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
         "stg_order_items": ST.stage_order_items(raw["order_lines"]),
         "stg_order_payments": ST.stage_order_payments(raw["order_payments"]),
         "stg_products": ST.stage_products(raw["products"], raw["category_translation"]),
-        "stg_sellers": ST.stage_sellers(raw["sellers"]),
     }
+    if "sellers" in raw:
+        staged["stg_sellers"] = ST.stage_sellers(raw["sellers"])
     paths = write_versions(staged, target)
     s = {name: spark.read.parquet(path) for name, path in paths.items()}
 
@@ -68,9 +69,10 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
         "fct_shop_orders": enriched.select(*MO.FACT_COLUMNS),
         "dim_customers": MO.customer_dimension(s["stg_customers"], enriched, repeat_from, loyal_from),
         "dim_products": MO.product_dimension(s["stg_products"], s["stg_order_items"]),
-        "dim_sellers": MO.seller_dimension(s["stg_sellers"], s["stg_order_items"]),
         "dim_payments": MO.payment_dimension(s["stg_order_payments"]),
     }
+    if "sellers" in raw:
+        models["dim_sellers"] = MO.seller_dimension(s["stg_sellers"], s["stg_order_items"])
     paths.update(write_versions(models, target))
 
     rpt = MO.order_report(enriched, s["stg_customers"], spark.read.parquet(paths["dim_customers"]),
@@ -92,24 +94,20 @@ def write_versions(tables: Mapping[str, DataFrame], target: str) -> dict[str, st
         return {name: f.result() for name, f in futures.items()}
 
 
-def read_report(raw: Mapping[str, DataFrame] | RawTables, path: str) -> DataFrame:
-    """Read a written report version with the report's column order.
-
-    The schema comes from the models, as a report without orders has no file to take it from.
-    """
-    report = MO.build_report_models(raw).rpt_orders
-    return report.sparkSession.read.schema(report.schema).parquet(path).select(*MO.REPORT_COLUMNS)
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written report version; one without orders has no file, so the columns are declared."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*REPORT_SCHEMA.fieldNames())
 
 
 def order_report_build(spark: SparkSession, source: str) -> DataFrame:
     """Build every model table from the landed feeds and return the published report."""
     target = f"{workspace(spark, source)}/shop"
-    raw = RawTables(spark, source)
-    return read_report(raw, build_order_report(raw, target)["rpt_orders"])
+    return read_report(spark, build_order_report(RawTables(spark, source), target)["rpt_orders"])
 
 
-def _log_run(spark: SparkSession, target: str, name: str, status: str, started: float,
-             rows: int | None) -> None:
+def log_run(spark: SparkSession, target: str, name: str, status: str, started: float,
+            rows: int | None) -> None:
+    """Append one entry on a finished job to the run log under ``target``."""
     duration = max(1, round(time.time() - started))
     row = (uuid.uuid4().hex, name, dt.datetime.now().replace(microsecond=0), status, duration,
            rows, (rows // duration) if rows is not None else None)
@@ -126,13 +124,13 @@ def report_publish_gated(spark: SparkSession, source: str, target: str | None =
     target = target or f"{workspace(spark, source)}/shop"
     raw = RawTables(spark, source)
     paths = build_order_report(raw, target, publish_report=False)
-    candidate = read_report(raw, paths["rpt_orders"])
+    candidate = read_report(spark, paths["rpt_orders"])
     results_path = publish(Q.validate(candidate, Q.report_suite()), target, "rpt_orders_checks")
     summary = Q.validation_summary(spark.read.parquet(results_path)).first()
     published = bool(summary["success"])
     if published:
         commit_versions(spark, target, paths)
-    _log_run(spark, target, "shop_report", "success" if published else "failed", started, candidate.count())
+    log_run(spark, target, "shop_report", "success" if published else "failed", started, candidate.count())
     return spark.createDataFrame(
         [(int(summary["total"]), int(summary["passed"]), published)],
         "checks_total int, checks_passed int, published boolean")
@@ -172,7 +170,7 @@ def daily_batch_run(spark: SparkSession, source: str, target: str | None = None)
     if published:
         commit_version(spark, target, "fct_orders", path)
     status = "success" if published else "failed"
-    _log_run(spark, target, "demo_daily", status, started, source_rows)
+    log_run(spark, target, "demo_daily", status, started, source_rows)
     return spark.createDataFrame(
         [(source_rows, int(summary["total"]), int(summary["passed"]), published, status)],
         "source_rows bigint, checks_total int, checks_passed int, published boolean, status string")
@@ -205,7 +203,7 @@ def hourly_monitor(spark: SparkSession, source: str, log_path: str,
     """
     from bazaar.plans.queries import monitor_status
 
-    as_of = as_of or dt.datetime.now()
+    as_of = as_of or spark.range(1).select(F.localtimestamp()).first()[0]  # in the session's time zone
     verdict = monitor_status(spark, source, as_of, names).first()
     log_status = H.LOG_STATUS[verdict["verdict"]]
     reasons = list(verdict["reasons"])
@@ -220,8 +218,8 @@ def hourly_monitor(spark: SparkSession, source: str, log_path: str,
 
 def published_report(spark: SparkSession, target: str) -> DataFrame | None:
     """The currently published report under ``target``, if any."""
-    df = read_published(spark, target, "rpt_orders")
-    return df.select(*MO.REPORT_COLUMNS) if df is not None else None
+    path = published_path(spark, target, REPORT_TABLE)
+    return read_report(spark, path) if path else None
 
 
 def quality_audit(spark: SparkSession, source: str, log_path: str) -> DataFrame:

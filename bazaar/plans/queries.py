@@ -13,8 +13,7 @@ import contextvars
 import datetime as dt
 import functools
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, ParseException, PySparkException
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +25,11 @@ from bazaar.operators import metrics as M
 from bazaar.operators import models as MO
 from bazaar.operators import quality as Q
 from bazaar.operators import staging as ST
-from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS
+from bazaar.plans.current import current_tables
+from bazaar.plans.jobs import published_report, read_report
+from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS, REPORT_TABLE
 from bazaar.functions.rows import side_by_side
-from bazaar.sources.tables import RawTables, file_schema, workspace
+from bazaar.sources.tables import READ_ERRORS, RawTables, file_schema, workspace
 
 
 # Within one composite query, its parts share one set of raw scans and model
@@ -71,24 +72,38 @@ def report_models(spark: SparkSession, source: str) -> MO.ReportModels:
 REPORT_SOURCE_SETTING = "bazaar.report.source"
 
 
-def report(spark: SparkSession, source: str) -> DataFrame:
-    """The order report of ``source``.
-
-    By default it is built lazily from the raw feeds, so every query is
-    self-contained.  With the session setting ``bazaar.report.source`` set to
-    ``published``, queries read the report last published by
-    :func:`bazaar.plans.jobs.order_report_build` for this source instead:
-    a partitioned Parquet table where year slices prune partitions and the
-    other slice filters reach the scan.  Without a published report the lazy
-    build is used.
+def built_tables(spark: SparkSession, source: str) -> dict[str, str] | None:
+    """Paths of the model tables built from the present files of ``source``; builds them when files changed.
+
+    ``None`` when the session asks for lazy models, or when a feed cannot be read, which then shows in the query
+    that needs it.
     """
-    if spark.conf.get(REPORT_SOURCE_SETTING, "raw") == "published":
-        from bazaar.plans.jobs import published_report
+    def find():
+        if spark.conf.get(REPORT_SOURCE_SETTING, "current") != "current":
+            return None
+        try:
+            return current_tables(spark, source, f"{workspace(spark, source)}/current")[0]
+        except READ_ERRORS:
+            return None
+    return _shared("built", spark, source, find)
+
 
+def report(spark: SparkSession, source: str) -> DataFrame:
+    """The order report of ``source``, by the session setting ``bazaar.report.source``.
+
+    ``current`` (the default) reads the report built from the present files and
+    builds it first when a file was added, removed or replaced.  ``published``
+    reads the report last published by :func:`bazaar.plans.jobs.order_report_build`,
+    whatever changed since.  In both, year slices prune partitions and the other
+    slice filters reach the scan.  ``raw`` plans the report lazily from the raw
+    feeds, within each query; the other two fall back to it when they find no report.
+    """
+    if spark.conf.get(REPORT_SOURCE_SETTING, "current") == "published":
         published = published_report(spark, f"{workspace(spark, source)}/shop")
         if published is not None:
             return published
-    return report_models(spark, source).rpt_orders
+    built = built_tables(spark, source)
+    return read_report(spark, built[REPORT_TABLE]) if built else report_models(spark, source).rpt_orders
 
 
 # ---- staging and models ---------------------------------------------------------------------
@@ -412,21 +427,24 @@ def demo_quality_counters(spark, source):
 # ---- health ---------------------------------------------------------------------------------
 
 def inventory_tables(spark: SparkSession, source: str, names=None) -> dict:
-    """The inventory tables: the seven raw feeds and the twelve lazily built models.
+    """The inventory tables: the seven raw feeds and the twelve models, as built or else planned lazily.
 
-    ``names`` limits the result to those tables; model plans are built only
-    for the models asked for.
+    ``names`` limits the result to those tables.  A table that cannot be read is ``None``.
     """
     wanted = set(names) if names is not None else set(INVENTORY_LAYERS)
     raw = raw_tables(spark, source)
     tables = {name: raw.get(name) for name in ORDER_DOMAIN_TABLES if name in wanted}
-    models = report_models(spark, source)
-    for name in models.TABLE_NAMES:
-        if name not in wanted:
-            continue
+    models = [name for name in MO.ReportModels.TABLE_NAMES if name in wanted]
+    built = built_tables(spark, source) if models else None
+    for name in models:
         try:
-            tables[name] = getattr(models, name)
-        except AnalysisException:  # a model whose inputs cannot be read is missing
+            if not built:
+                tables[name] = getattr(report_models(spark, source), name)
+            elif name == REPORT_TABLE:
+                tables[name] = read_report(spark, built[name])
+            else:
+                tables[name] = spark.read.parquet(built[name])
+        except READ_ERRORS:  # a model whose inputs cannot be read is missing
             tables[name] = None
     return tables
 
@@ -465,7 +483,7 @@ def table_columns(spark, source):
     for name in RAW_SCHEMAS:
         try:
             schema = file_schema(spark, source, name)
-        except (PySparkException, Py4JJavaError):  # a missing or damaged table has no columns to list
+        except READ_ERRORS:  # a missing or damaged table has no columns to list
             continue
         for i, f in enumerate(schema.fields, start=1):
             rows.append((name, f.name, i, f.dataType.simpleString().lower()))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import models as MO
 from bazaar.functions import trim_lower
 from bazaar.operators import staging as ST
+from bazaar.sources.tables import stored_table
 
 
 def _ids(df: DataFrame, col: str, alias: str = "order_id") -> DataFrame:
@@ -32,7 +33,8 @@ def affected_orders(raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]
     ``raw`` holds all rows (earlier loads and the batch), ``batch`` only the
     batch, ``current`` the report before the merge.  Links of untouched
     orders come from the current report, so only the touched orders are
-    re-staged; nothing re-deduplicates the whole order history.
+    re-staged; nothing re-deduplicates the whole order history.  The ids are
+    stored, as every later step of the merge starts from them.
     """
     batch_orders = batch["shop_orders"].where(F.col("order_id").isNotNull())
     known_links = (current.select("order_id", "customer_id") if current is not None
@@ -55,7 +57,7 @@ def affected_orders(raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]
                                      "product_id", "product_id"))
     for changed in changed_products:
         touched = touched.union(raw["order_lines"].join(changed, "product_id").select("order_id"))
-    touched = touched.distinct()
+    touched = stored_table(touched.distinct())
 
     # The touched orders' links after the batch: re-stage only their rows.
     new_orders = ST.stage_orders(raw["shop_orders"].join(touched, "order_id", "left_semi"))
@@ -70,7 +72,7 @@ def affected_orders(raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]
                                 .where(F.col("customer_unique_id").isNotNull()))
         same_person = current.join(persons.distinct(), "customer_unique_id").select("order_id")
         touched = touched.union(same_person)
-    return touched.distinct()
+    return stored_table(touched.distinct())
 
 
 def recompute_rows(raw: Mapping[str, DataFrame], affected: DataFrame) -> DataFrame:
@@ -83,17 +85,23 @@ def recompute_rows(raw: Mapping[str, DataFrame], affected: DataFrame) -> DataFra
         "order_lines": raw["order_lines"].join(affected, "order_id", "left_semi"),
         "order_payments": raw["order_payments"].join(affected, "order_id", "left_semi"),
         "products": raw["products"],
-        "sellers": raw["sellers"],
         "category_translation": raw["category_translation"],
     }
     return MO.build_report_models(restricted).rpt_orders
 
 
+def merged_parts(current: DataFrame, raw: Mapping[str, DataFrame],
+                 batch: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The report after a merge in two parts: rows that the batch leaves alone, and rows built anew."""
+    affected = affected_orders(raw, batch, current)
+    kept = current.join(affected, "order_id", "left_anti")
+    return kept, recompute_rows(raw, affected).select(*MO.REPORT_COLUMNS)
+
+
 def merge_report(current: DataFrame | None, raw: Mapping[str, DataFrame],
                  batch: Mapping[str, DataFrame]) -> DataFrame:
     """The report after merging ``batch``: unaffected rows kept, affected rows rebuilt."""
     if current is None:
         return MO.build_report_models(raw).rpt_orders
-    affected = affected_orders(raw, batch, current)
-    kept = current.join(affected, "order_id", "left_anti")
-    return kept.unionByName(recompute_rows(raw, affected).select(*MO.REPORT_COLUMNS))
+    kept, rebuilt = merged_parts(current, raw, batch)
+    return kept.unionByName(rebuilt)

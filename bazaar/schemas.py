@@ -98,6 +98,9 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
     "category_translation": {"product_category_name": 100, "product_category_name_english": 100},
 }
 
+# Those of them that decide what the report says.
+REPORT_INPUTS = tuple(name for name in ORDER_DOMAIN_TABLES if name != "sellers")
+
 # Staged, modelled and report tables written by the report build, by layer.
 STAGED_TABLES = (
     "stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
@@ -106,6 +109,17 @@ STAGED_TABLES = (
 MODEL_TABLES = ("fct_shop_orders", "dim_customers", "dim_products", "dim_sellers", "dim_payments")
 REPORT_TABLE = "rpt_orders"
 
+_TOTAL = T.DecimalType(18, 2)
+REPORT_SCHEMA = _schema(
+    ("order_id", _S), ("customer_id", _S), ("customer_unique_id", _S), ("customer_city", _S), ("customer_state", _S),
+    ("customer_segment", _S), ("order_status", _S), ("ordered_at", _TS), ("approved_at", _TS), ("shipped_at", _TS),
+    ("delivered_at", _TS), ("estimated_delivery_at", _TS), ("is_delivered", _B), ("is_canceled", _B),
+    ("days_to_deliver", _I), ("days_early_or_late", _I), ("delivery_status", _S), ("delivery_speed_tier", _S),
+    ("total_items", _L), ("total_price", _TOTAL), ("total_freight", _TOTAL), ("total_order_value", _TOTAL),
+    ("primary_category", _S), ("primary_payment_type", _S), ("total_payment_value", _TOTAL),
+    ("freight_pct_of_order", T.DecimalType(9, 2)), ("order_year", _I), ("order_month_num", _I), ("order_day_of_week", _I),
+)
+
 # The nineteen tables of the health inventory and the layer each belongs to.
 INVENTORY_LAYERS: dict[str, str] = {
     **{name: "Ingestion" for name in ORDER_DOMAIN_TABLES},

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOG_FOLDER = "_publications"
 LOG_SCHEMA = "table_name string, version string, path string, published_at timestamp_ntz"
@@ -59,17 +58,23 @@ def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (
     return path
 
 
-def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest published version of ``name``, or ``None`` if never published."""
+def published_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Paths of all published versions of each table, oldest first."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None  # no publication log yet
-    row = (log.where(F.col("table_name") == name)
-           .orderBy(F.desc("published_at"), F.desc("version")).select("path").first())
-    return row["path"] if row else None
+        return {}  # no publication log yet
+    paths: dict[str, list[str]] = {}
+    for row in sorted(log.collect(), key=lambda r: (r["published_at"], r["version"])):
+        paths.setdefault(row["table_name"], []).append(row["path"])
+    return paths
+
+
+def published_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the newest published version of ``name``, or ``None`` if never published."""
+    return published_paths(spark, root).get(name, [None])[-1]
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:

@@ -27,6 +27,10 @@ class MissingColumns(ValueError):
     """A landed table lacks columns that its declaration names."""
 
 
+# What reading a missing, damaged or changed table raises.
+READ_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one landed table with its declared column list and types."""
     schema = RAW_SCHEMAS.get(name)
@@ -64,9 +68,12 @@ class RawTables:
         """The table, or ``None`` when it is missing or unreadable."""
         try:
             return self[name]  # reads a footer, which raises for a missing or damaged file
-        except (PySparkException, Py4JJavaError, MissingColumns):
+        except READ_ERRORS:
             return None
 
+    def __contains__(self, name: str) -> bool:
+        return name in RAW_SCHEMAS
+
     def names(self) -> Iterable[str]:
         return RAW_SCHEMAS.keys()
 
@@ -95,6 +102,14 @@ def lineage_folder(spark: SparkSession, fallback: str) -> str:
     return f"{root.rstrip('/')}/bazaar-lineage/{uuid.uuid4().hex}"
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Write a table once and read it back, for steps that several others build on."""
+    spark = df.sparkSession
+    path = lineage_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, target: str, mode: str = "overwrite",
                 partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``target``: ``append`` for loads, ``overwrite`` for rebuilds.
