@@ -214,22 +214,34 @@ def state_revenue_rank(sliced: DataFrame, n: int = 10) -> DataFrame:
                                   "pct_of_leader"), "rank")
 
 
+# The columns of the report that slice it, and what the slices call them.
+SLICE_KEYS = {"order_year": "period", "customer_segment": "segment", "customer_state": "state",
+              "primary_category": "category"}
+
+
 def kpi_cube(rpt: DataFrame) -> DataFrame:
     """Headline figures for every combination of year, segment, state and category.
 
     The orders are summed once per year, segment, state and category, and only
-    those few sums are expanded into the sixteen grouping sets of the cube.  Cells
-    whose group value is null (rather than rolled up) are not slices and are
-    dropped.  The all-'all' row comes from a plain aggregate of the same sums,
-    which yields a row even for an empty report.
+    those few sums are expanded into the slices.
     """
-    keys = ["order_year", "customer_segment", "customer_state", "primary_category"]
-    names = ["period", "segment", "state", "category"]
     measures = ["total_orders", "total_revenue", "avg_order_value", "avg_delivery_days",
                 "delivery_rate", "retention_rate"]
     parts = kpi_parts()
-    summed = rpt.groupBy(*keys).agg(*[part.alias(name) for name, part in parts.items()])
+    summed = rpt.groupBy(*SLICE_KEYS).agg(*[part.alias(name) for name, part in parts.items()])
     measured = kpi_columns({name: F.coalesce(F.sum(name), F.lit(0)) if name == "orders" else F.sum(name) for name in parts})
+    return every_slice(summed, measured, measures)
+
+
+def every_slice(summed: DataFrame, measured: list, measures: list[str]) -> DataFrame:
+    """Figures of all slices from partial ones per year, segment, state and category.
+
+    ``measured`` are the aggregates, named ``measures``.  Cells
+    whose group value is null (rather than rolled up) are not slices and are
+    dropped.  The all-'all' row comes from a plain aggregate of the same sums,
+    which yields a row even for an empty report.
+    """
+    keys, names = list(SLICE_KEYS), list(SLICE_KEYS.values())
     cube = summed.cube(*keys).agg(*measured, *[F.grouping(k).alias(f"g_{k}") for k in keys])
     keep = ~F.lit(True)
     for k in keys:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators import audits as A
+from bazaar.operators import buyers as B
 from bazaar.operators import demo as D
 from bazaar.operators import health as H
 from bazaar.operators import merchandise as ME
@@ -29,6 +30,7 @@ from bazaar.plans.current import current_tables
 from bazaar.plans.jobs import published_report, read_report
 from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS, REPORT_TABLE
 from bazaar.functions.rows import side_by_side
+from bazaar.sources.published import publish
 from bazaar.sources.tables import READ_ERRORS, RawTables, file_schema, workspace
 
 
@@ -227,6 +229,12 @@ def kpi_cube(spark, source):
     return M.kpi_cube(report(spark, source))
 
 
+def buyers_in_any_slice(spark, source):
+    """Distinct persons per slice, answered from a summary that is stored first."""
+    summary = publish(B.buyer_summary(report(spark, source)), f"{workspace(spark, source)}/reports", "buyer_summary")
+    return B.buyers_by_slice(spark.read.parquet(summary))
+
+
 def category_display_labels(spark, source):
     return M.category_display_labels(report(spark, source))
 
