@@ -9,11 +9,12 @@ from bazaar.functions.expressions import (
     period_label,
     ratio_half_up,
     round_half_up,
+    seconds_between,
     trim_lower,
     trim_upper,
 )
 
 __all__ = [
     "blank_to_null", "category_label", "latest_per_key", "payment_code", "payment_label", "period_label",
-    "ratio_half_up", "round_half_up", "trim_lower", "trim_upper",
+    "ratio_half_up", "round_half_up", "seconds_between", "trim_lower", "trim_upper",
 ]

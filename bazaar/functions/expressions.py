@@ -51,6 +51,11 @@ def ratio_half_up(num: Column, den: Column, places: int, out_type: str | None =
     return F.when(den.isNull() | (den == 0) | num.isNull(), F.lit(None)).otherwise(value)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between two times without zone, whatever the session's zone."""
+    return F.floor((end - start).cast("interval second").cast("decimal(20,6)"))
+
+
 def round_half_up(c: Column, places: int, out_type: str) -> Column:
     """Round an exact decimal half away from zero and cast it."""
     return F.round(c, places).cast(out_type)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import contextvars
 import datetime as dt
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,11 @@ from bazaar.operators import health as H
 from bazaar.operators import merchandise as ME
 from bazaar.operators import metrics as M
 from bazaar.operators import models as MO
+from bazaar.operators import profiles as PR
 from bazaar.operators import quality as Q
+from bazaar.operators import seasons as SE
 from bazaar.operators import staging as ST
+from bazaar.operators import timelines as TI
 from bazaar.plans.current import current_tables
 from bazaar.plans.jobs import published_report, read_report
 from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS, REPORT_TABLE
@@ -485,6 +489,21 @@ def table_row_counts(spark, source):
     return counts.select("table_name", "row_count")
 
 
+def frequent_values(spark, source):
+    """Frequent values of every column of the order-domain feeds."""
+    raw = raw_tables(spark, source)
+    return functools.reduce(DataFrame.unionByName, [PR.frequent_values(raw[n], n) for n in ORDER_DOMAIN_TABLES])
+
+
+def raw_key_discovery(spark, source):
+    """Minimal keys and column dependencies of the order-domain feeds, which declare none."""
+    raw = raw_tables(spark, source)
+    with ThreadPoolExecutor(len(ORDER_DOMAIN_TABLES)) as pool:  # the tables do not wait for each other's jobs
+        found = dict(zip(ORDER_DOMAIN_TABLES, pool.map(lambda n: PR.keys_and_dependencies(raw[n]), ORDER_DOMAIN_TABLES)))
+    rows = [(name, ",".join(given), determined) for name, rules in found.items() for given, determined in rules]
+    return spark.createDataFrame(rows, "table_name string, column_set string, determines string")
+
+
 def table_columns(spark, source):
     """Columns of the twelve landed tables with position and type, from the files' schemas."""
     rows = []
@@ -518,6 +537,32 @@ def console_activity(spark, source):
     return H.console_activity(raw_tables(spark, source)["activity_log"])
 
 
+def run_outages(spark, source):
+    return TI.run_outages(raw_tables(spark, source)["run_log"])
+
+
+def notes_with_latest_run(spark, source):
+    raw = raw_tables(spark, source)
+    return TI.notes_with_latest_run(raw["activity_log"], raw["run_log"])
+
+
+def customer_address_history(spark, source):
+    m = report_models(spark, source)
+    return TI.address_history(m.stg_orders, m.stg_customers)
+
+
+def revenue_anomalies(spark, source):
+    return SE.revenue_anomalies(report(spark, source))
+
+
+def revenue_forecast(spark, source):
+    return SE.revenue_forecast(report(spark, source))
+
+
+def fulfilment_stage_times(spark, source):
+    return SE.fulfilment_stage_times(report(spark, source))
+
+
 @sharing_plans
 def run_health_score(spark, source):
     return H.run_health_score(table_inventory(spark, source), run_statistics(spark, source))

@@ -10,6 +10,7 @@ from bazaar.operators import metrics_sql as XS
 from bazaar.operators import models_sql as MS
 from bazaar.operators import quality_sql as QS
 from bazaar.operators import reviews_sql as RS
+from bazaar.operators import timelines_sql as TS
 from bazaar.plans import queries as Q
 from tests.duck import assert_same_rows
 
@@ -62,6 +63,9 @@ PAIRS = [
     (Q.product_sales_ranking, RS.PRODUCT_SALES_RANKING_SQL), (Q.category_affinity, RS.CATEGORY_AFFINITY_SQL),
     (Q.payment_reconciliation, RS.PAYMENT_RECONCILIATION_SQL), (Q.raw_link_audit, RS.RAW_LINK_AUDIT_SQL),
     (Q.payment_display_labels, RS.PAYMENT_DISPLAY_LABELS_SQL), (Q.console_activity, RS.CONSOLE_ACTIVITY_SQL),
+    (Q.run_outages, TS.RUN_OUTAGES_SQL), (Q.notes_with_latest_run, TS.NOTES_WITH_LATEST_RUN_SQL),
+    (Q.customer_address_history, TS.ADDRESS_HISTORY_SQL), (Q.revenue_anomalies, TS.REVENUE_ANOMALIES_SQL),
+    (Q.fulfilment_stage_times, TS.FULFILMENT_STAGE_TIMES_SQL),
 ]
 
 
