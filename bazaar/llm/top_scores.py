@@ -147,14 +147,14 @@ def top_scores(table: DataFrame, queries: DataFrame, id_col: str = "vec_id", vec
 
     def lead(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(shard) or not len(block):
-            return pd.DataFrame({"size": [], "block": [], "place": [], "scores": []})
+            return pd.DataFrame(columns=["size", "block", "place", "scores"], dtype=object)
         found = leading_scores(*load(shard, block), k, lists)
         return pd.DataFrame({"size": block["size"].iloc[0], "block": block["block"].iloc[0],
                              "place": np.arange(len(found)), "scores": found})
 
     def resolve(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(shard) or not len(block):
-            return pd.DataFrame({"query_id": [], "vector": [], "id": [], "score": []})
+            return pd.DataFrame(columns=["query_id", "place", "block", "size", "id", "score"], dtype=object)
         vectors, ids, wanted, own = load(shard, block)
         cutoff = np.full(len(wanted), -np.inf)
         for row in block["cutoffs"].iloc[0]:
