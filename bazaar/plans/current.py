@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators.models import ReportModels
 from bazaar.plans.jobs import build_order_report, read_report
 from bazaar.schemas import ORDER_DOMAIN_TABLES, REPORT_TABLE
 from bazaar.sources.published import commit_versions, published_paths, write_version
@@ -50,6 +51,22 @@ def current_tables(spark: SparkSession, source: str, target: str,
     return built, True
 
 
+class BuiltModels:
+    """The tables of a build, as attributes named like those of :class:`bazaar.operators.models.ReportModels`."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        self._spark, self._paths = spark, paths
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in ReportModels.TABLE_NAMES:
+            raise AttributeError(name)
+        path = self._paths[name]
+        return read_report(self._spark, path) if name == REPORT_TABLE else self._spark.read.parquet(path)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in ReportModels.TABLE_NAMES}
+
+
 def current_report(spark: SparkSession, source: str, target: str,
                    names: Sequence[str] = ORDER_DOMAIN_TABLES) -> tuple[DataFrame, bool]:
     """The order report for the landed files of ``source``, and whether it had to be built now."""

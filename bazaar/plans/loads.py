@@ -1,13 +1,15 @@
 """Bulk loads of landed CSV feeds into typed raw tables.
 
-A load parses every file of every feed into a fresh staging folder first;
-only when all feeds parsed does it append them to the raw tables, so a bad
-or over-long value anywhere fails the whole load and no raw table changes.
+A load parses every file of every feed into fresh folders first.  Only when all
+feeds parsed do their rows join the raw tables, by one append to the publication
+log.  A bad or over-long value anywhere therefore fails the whole load, and a load
+that stopped midway can be run again without loading any table twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bazaar.schemas import DEMO_ORDERS, RAW_SCHEMAS, TEXT_LIMITS
 from bazaar.sources.csv_feeds import load_csv
-from bazaar.sources.published import write_version
+from bazaar.sources.published import commit_versions, published_paths, write_version
 
 
 def ensure_table(spark: SparkSession, path: str, name: str) -> None:
@@ -29,27 +31,28 @@ def ensure_table(spark: SparkSession, path: str, name: str) -> None:
         spark.createDataFrame([], RAW_SCHEMAS[name]).write.mode("append").parquet(path)
 
 
-def load_feeds(spark: SparkSession, landed: Mapping[str, str], raw_root: str,
-               scratch: str) -> DataFrame:
-    """Load each landed feed (table name to folder of CSV files) into ``raw_root/<table>``.
+def load_feeds(spark: SparkSession, landed: Mapping[str, str], raw_root: str) -> DataFrame:
+    """Load each landed feed (table name to folder of CSV files) into the raw tables under ``raw_root``.
 
-    Returns one row per table with the number of rows loaded.
+    Returns one row per table with the number of rows loaded.  Read the tables with :func:`loaded_rows`.
     """
-    parsed = {}
-    for name, folder in landed.items():
-        typed = load_csv(spark, folder, RAW_SCHEMAS[name], TEXT_LIMITS.get(name))
-        parsed[name] = write_version(typed, scratch, name)
-    counts = []
-    for name, path in parsed.items():
-        target = f"{raw_root.rstrip('/')}/{name}"
-        ensure_table(spark, target, name)
-        staged = spark.read.parquet(path)
-        staged.write.mode("append").parquet(target)
-        counts.append(staged.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_loaded")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    parts = {name: write_version(load_csv(spark, folder, RAW_SCHEMAS[name], TEXT_LIMITS.get(name)), raw_root, name)
+             for name, folder in landed.items()}
+    commit_versions(spark, raw_root, parts)
+    counts = [raw_rows(spark, name, [path]).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_loaded"))
+              for name, path in parts.items()]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def raw_rows(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """All rows of a raw table in the given folders."""
+    return (spark.read.schema(RAW_SCHEMAS[name]).parquet(*paths) if paths
+            else spark.createDataFrame([], RAW_SCHEMAS[name]))
+
+
+def loaded_rows(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
+    """A raw table: the rows of all its complete loads, none before the first."""
+    return raw_rows(spark, name, published_paths(spark, raw_root).get(name, []))
 
 
 def load_demo_orders(spark: SparkSession, landed: str, raw_root: str, scratch: str) -> DataFrame:

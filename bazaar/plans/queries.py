@@ -30,9 +30,9 @@ from bazaar.operators import quality as Q
 from bazaar.operators import seasons as SE
 from bazaar.operators import staging as ST
 from bazaar.operators import timelines as TI
-from bazaar.plans.current import current_tables
-from bazaar.plans.jobs import published_report, read_report
-from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS, REPORT_TABLE
+from bazaar.plans.current import BuiltModels, current_tables
+from bazaar.plans.jobs import published_report
+from bazaar.schemas import INVENTORY_LAYERS, ORDER_DOMAIN_TABLES, RAW_SCHEMAS
 from bazaar.functions.rows import side_by_side
 from bazaar.sources.published import publish
 from bazaar.sources.tables import READ_ERRORS, RawTables, file_schema, workspace
@@ -78,20 +78,20 @@ def report_models(spark: SparkSession, source: str) -> MO.ReportModels:
 REPORT_SOURCE_SETTING = "bazaar.report.source"
 
 
-def built_tables(spark: SparkSession, source: str) -> dict[str, str] | None:
-    """Paths of the model tables built from the present files of ``source``; builds them when files changed.
+def current_models(spark: SparkSession, source: str) -> BuiltModels | MO.ReportModels:
+    """The model tables as built from the present files of ``source``; builds them first when files changed.
 
-    ``None`` when the session asks for lazy models, or when a feed cannot be read, which then shows in the query
-    that needs it.
+    They are planned lazily instead when the session asks for that, or when a feed cannot be read, which then shows in
+    the query that needs it.
     """
     def find():
-        if spark.conf.get(REPORT_SOURCE_SETTING, "current") != "current":
-            return None
-        try:
-            return current_tables(spark, source, f"{workspace(spark, source)}/current")[0]
-        except READ_ERRORS:
-            return None
-    return _shared("built", spark, source, find)
+        if spark.conf.get(REPORT_SOURCE_SETTING, "current") == "current":
+            try:
+                return BuiltModels(spark, current_tables(spark, source, f"{workspace(spark, source)}/current")[0])
+            except READ_ERRORS:
+                pass
+        return report_models(spark, source)
+    return _shared("current", spark, source, find)
 
 
 def report(spark: SparkSession, source: str) -> DataFrame:
@@ -108,8 +108,7 @@ def report(spark: SparkSession, source: str) -> DataFrame:
         published = published_report(spark, f"{workspace(spark, source)}/shop")
         if published is not None:
             return published
-    built = built_tables(spark, source)
-    return read_report(spark, built[REPORT_TABLE]) if built else report_models(spark, source).rpt_orders
+    return current_models(spark, source).rpt_orders
 
 
 # ---- staging and models ---------------------------------------------------------------------
@@ -248,17 +247,17 @@ def payment_display_labels(spark, source):
 
 
 def product_sales_ranking(spark, source):
-    m = report_models(spark, source)
+    m = current_models(spark, source)
     return ME.product_sales_ranking(m.stg_order_items, m.stg_orders, m.stg_products)
 
 
 def category_affinity(spark, source):
-    m = report_models(spark, source)
+    m = current_models(spark, source)
     return ME.category_affinity(m.stg_order_items, m.stg_orders, m.stg_customers, m.stg_products)
 
 
 def payment_reconciliation(spark, source):
-    m = report_models(spark, source)
+    m = current_models(spark, source)
     return A.payment_reconciliation(m.fct_shop_orders, m.dim_payments)
 
 
@@ -280,7 +279,7 @@ def state_month_late_share(spark, source):
 
 @sharing_plans
 def seller_delivery_performance(spark, source):
-    m = report_models(spark, source)
+    m = current_models(spark, source)
     return M.seller_delivery_performance(m.stg_order_items, m.rpt_orders)
 
 
@@ -446,18 +445,12 @@ def inventory_tables(spark: SparkSession, source: str, names=None) -> dict:
     wanted = set(names) if names is not None else set(INVENTORY_LAYERS)
     raw = raw_tables(spark, source)
     tables = {name: raw.get(name) for name in ORDER_DOMAIN_TABLES if name in wanted}
-    models = [name for name in MO.ReportModels.TABLE_NAMES if name in wanted]
-    built = built_tables(spark, source) if models else None
-    for name in models:
-        try:
-            if not built:
-                tables[name] = getattr(report_models(spark, source), name)
-            elif name == REPORT_TABLE:
-                tables[name] = read_report(spark, built[name])
-            else:
-                tables[name] = spark.read.parquet(built[name])
-        except READ_ERRORS:  # a model whose inputs cannot be read is missing
-            tables[name] = None
+    for name in MO.ReportModels.TABLE_NAMES:
+        if name in wanted:
+            try:
+                tables[name] = getattr(current_models(spark, source), name)
+            except READ_ERRORS:  # a model whose inputs cannot be read is missing
+                tables[name] = None
     return tables
 
 
@@ -547,7 +540,7 @@ def notes_with_latest_run(spark, source):
 
 
 def customer_address_history(spark, source):
-    m = report_models(spark, source)
+    m = current_models(spark, source)
     return TI.address_history(m.stg_orders, m.stg_customers)
 
 
@@ -658,7 +651,7 @@ def register_views(spark: SparkSession, source: str) -> list[str]:
         if df is not None:
             df.createOrReplaceTempView(name)
             names.append(name)
-    for name, df in report_models(spark, source).tables().items():
+    for name, df in current_models(spark, source).tables().items():
         df.createOrReplaceTempView(name)
         names.append(name)
     small_shop = {"stg_demo_orders": stage_demo_orders, "stg_demo_customers": stage_demo_customers, "fct_orders": demo_facts}
@@ -693,9 +686,9 @@ def adhoc_sql(spark, source, sql: str = ADHOC_EXAMPLE_SQL, args: dict | None = N
 
 
 def seller_state_flows(spark, source):
-    m = report_models(spark, source)
+    m = current_models(spark, source)
     return M.seller_state_flows(m.stg_order_items, m.stg_sellers, m.rpt_orders)
 
 
 def payment_installment_profile(spark, source):
-    return M.payment_installment_profile(report_models(spark, source).stg_order_payments)
+    return M.payment_installment_profile(current_models(spark, source).stg_order_payments)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from bazaar.operators import models as MO
 from bazaar.operators.versions import version_changes
 from bazaar.plans.jobs import REPORT_PARTITIONS, log_run, read_report, write_versions
+from bazaar.plans.loads import raw_rows
 from bazaar.plans.upsert import merged_parts
-from bazaar.schemas import RAW_SCHEMAS, REPORT_INPUTS, REPORT_TABLE
+from bazaar.schemas import REPORT_INPUTS, REPORT_TABLE
 from bazaar.sources.published import commit_versions, published_paths, write_version
 from bazaar.sources.tables import stored_table
 
@@ -42,23 +43,17 @@ def refresh_report(spark: SparkSession, target: str, batch: Mapping[str, DataFra
     return summary
 
 
-def _rows(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
-    """All rows of a raw table in the given folders."""
-    return (spark.read.schema(RAW_SCHEMAS[name]).parquet(*paths) if paths
-            else spark.createDataFrame([], RAW_SCHEMAS[name]))
-
-
 def _refresh(spark: SparkSession, target: str, batch: Mapping[str, DataFrame]) -> DataFrame:
     earlier = published_paths(spark, target)
     parts = write_versions({RECEIVED + name: df for name, df in batch.items()}, target)
     news = {name: [p for n, p in parts.items() if n == RECEIVED + name] for name in REPORT_INPUTS}
-    raw = {name: _rows(spark, name, earlier.get(RECEIVED + name, []) + paths) for name, paths in news.items()}
+    raw = {name: raw_rows(spark, name, earlier.get(RECEIVED + name, []) + paths) for name, paths in news.items()}
 
     if REPORT_TABLE not in earlier:
         report, changes = MO.build_report_models(raw).rpt_orders, None
     else:
         before = read_report(spark, earlier[REPORT_TABLE][-1])
-        kept, rebuilt = merged_parts(before, raw, {name: _rows(spark, name, paths) for name, paths in news.items()})
+        kept, rebuilt = merged_parts(before, raw, {name: raw_rows(spark, name, paths) for name, paths in news.items()})
         rebuilt = stored_table(rebuilt)
         report = kept.unionByName(rebuilt)
         # Only rows built anew can differ, so only their earlier versions are compared.

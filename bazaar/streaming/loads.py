@@ -9,6 +9,7 @@ scheduler; the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,11 +53,14 @@ def load_order_files(spark: SparkSession, landing: str, target: str, checkpoint:
     load_new_files(spark, landing, SHOP_ORDERS, target, checkpoint, TEXT_LIMITS["shop_orders"])
 
 
-def rows_per_file(spark: SparkSession, target: str) -> DataFrame:
-    """Rows loaded from each landed file, by file name."""
-    loaded = spark.read.parquet(target)
-    name = F.element_at(F.split(F.col(SOURCE_FILE), "/"), -1)
-    return loaded.groupBy(name.alias("file_name")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+def rows_per_file(spark: SparkSession, target: str, landing: str) -> DataFrame:
+    """Rows loaded from each landed file, by file name; 0 for a file with a header only."""
+    def name(path: str):
+        return F.element_at(F.split(F.col(path), "/"), -1).alias("file_name")
+
+    loaded = spark.read.parquet(target).groupBy(name(SOURCE_FILE)).agg(F.count(F.lit(1)).alias("rows"))
+    landed = spark.read.format("binaryFile").load(landing).select(name("path"))  # lists the files without reading them
+    return landed.join(loaded, "file_name", "left").select("file_name", F.coalesce("rows", F.lit(0)).alias("rows_loaded"))
 
 
 def _batch_writer(folder: str):
@@ -85,11 +89,32 @@ def maintain_latest_orders(rows: DataFrame, updates: str, checkpoint: str) -> No
     query.awaitTermination()
 
 
-def status_counts_from_updates(spark: SparkSession, updates: str) -> DataFrame:
+def compact_updates(spark: SparkSession, updates: str, summaries: str) -> None:
+    """Store the newest row of every order seen so far, so that later answers need not read its older updates."""
+    newest = newest_orders(spark, updates, summaries)
+    last = spark.read.parquet(updates).agg(F.max("batch")).first()[0]
+    newest.write.mode("errorifexists").parquet(f"{summaries}/until={last}")
+
+
+def newest_orders(spark: SparkSession, updates: str, summaries: str | None = None) -> DataFrame:
+    """The latest row per order id: from the last summary, if there is one, and the updates after it."""
+    changed = spark.read.parquet(updates)
+    if summaries is not None:
+        try:
+            stored = spark.read.parquet(summaries)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            until = stored.agg(F.max("until")).first()[0]
+            changed = changed.where(F.col("batch") > until)
+            return latest_per_key(changed.select("latest.*").unionByName(stored.where(F.col("until") == until).drop("until")), ["order_id"])
+    return latest_per_key(changed.select("latest.*"), ["order_id"])
+
+
+def status_counts_from_updates(spark: SparkSession, updates: str, summaries: str | None = None) -> DataFrame:
     """Orders per cleaned status from the latest row of each order id."""
-    latest = spark.read.parquet(updates).select("latest.*")
-    per_order = latest_per_key(latest, ["order_id"])
-    return (per_order.groupBy(trim_lower("order_status").alias("order_status"))
+    return (newest_orders(spark, updates, summaries).groupBy(trim_lower("order_status").alias("order_status"))
             .agg(F.count(F.lit(1)).alias("orders")))
 
 

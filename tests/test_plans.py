@@ -22,7 +22,7 @@ def _plan(df) -> str:
 READ_ONLY = [f for name, f in inspect.getmembers(Q, inspect.isfunction)
              if f.__module__ == Q.__name__ and not name.startswith("_")
              and list(inspect.signature(f).parameters)[:2] == ["spark", "source"]
-             and name not in {"raw_tables", "report_models", "inventory_tables", "freshness_sources",
+             and name not in {"raw_tables", "report_models", "current_models", "inventory_tables", "freshness_sources",
                               "register_views", "run_sql", "adhoc_sql", "table_columns"}]
 
 
@@ -48,5 +48,8 @@ def test_counters_read_only_the_columns_they_use(spark, data_dir):
 
 
 def test_unused_tables_are_not_scanned(spark, data_dir):
+    spark.conf.set(Q.REPORT_SOURCE_SETTING, "raw")
     plan = _plan(Q.revenue_trend(spark, f"{data_dir}/sf0.001"))
+    spark.conf.unset(Q.REPORT_SOURCE_SETTING)
+    assert "shop_orders.parquet" in plan
     assert "products.parquet" not in plan and "shop_customers.parquet" not in plan

@@ -62,9 +62,11 @@ def test_failed_feed_load_writes_nothing(spark, scratch_dir):
     good = _write(f"{scratch_dir}/good", "a.csv", "a,b,c,d,e\nc1,u1,01001,city,SP\n")
     bad = _write(f"{scratch_dir}/bad", "a.csv", "a,b,c,d,e,f,g\no1,x,p,s,,12.00,abc\n")
     with pytest.raises(Exception):
-        loads.load_feeds(spark, {"shop_customers": good, "order_lines": bad},
-                         f"{scratch_dir}/raw", f"{scratch_dir}/scratch")
-    assert not os.path.exists(f"{scratch_dir}/raw/shop_customers")
+        loads.load_feeds(spark, {"shop_customers": good, "order_lines": bad}, f"{scratch_dir}/raw")
+    assert loads.loaded_rows(spark, f"{scratch_dir}/raw", "shop_customers").count() == 0
+    for _ in range(2):  # loads add up
+        loads.load_feeds(spark, {"shop_customers": good}, f"{scratch_dir}/raw")
+    assert loads.loaded_rows(spark, f"{scratch_dir}/raw", "shop_customers").count() == 2
 
 
 def test_csv_round_trip_keeps_every_row(spark, data_dir, scratch_dir):
@@ -74,9 +76,9 @@ def test_csv_round_trip_keeps_every_row(spark, data_dir, scratch_dir):
         write_feed_csv(src[name].repartition(2), f"{scratch_dir}/landing/{name}")
         landed[name] = f"{scratch_dir}/landing/{name}"
     counts = {r["table_name"]: r["rows_loaded"] for r in
-              loads.load_feeds(spark, landed, f"{scratch_dir}/raw", f"{scratch_dir}/scratch").collect()}
+              loads.load_feeds(spark, landed, f"{scratch_dir}/raw").collect()}
     for name in landed:
-        loaded = spark.read.parquet(f"{scratch_dir}/raw/{name}")
+        loaded = loads.loaded_rows(spark, f"{scratch_dir}/raw", name)
         assert counts[name] == src[name].count()
         assert loaded.exceptAll(src[name]).count() == 0 and src[name].exceptAll(loaded).count() == 0
 
@@ -138,7 +140,11 @@ def test_incremental_load_reads_each_file_once_across_restarts(spark, data_dir,
     loaded = spark.read.parquet(target).select(*orders.columns)
     assert loaded.count() == orders.count()
     assert loaded.exceptAll(orders).count() == 0 and orders.exceptAll(loaded).count() == 0
-    assert SL.rows_per_file(spark, target).count() == 2
+    assert SL.rows_per_file(spark, target, f"{landing}/*/*.csv").count() == 2
+    _write(f"{landing}/c", "header only.csv", ",".join(orders.columns) + "\n")
+    SL.load_order_files(spark, f"{landing}/*/*.csv", target, ckpt)
+    per_file = {r["file_name"]: r["rows_loaded"] for r in SL.rows_per_file(spark, target, f"{landing}/*/*.csv").collect()}
+    assert len(per_file) == 3 and sum(per_file.values()) == orders.count() and 0 in per_file.values()
 
 
 def test_streaming_status_counts_equal_batch_counts(spark, data_dir, scratch_dir):
