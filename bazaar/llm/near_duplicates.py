@@ -9,6 +9,9 @@ Runs of registers form bands.  Links are judged by the share of common shingles,
 document with repeated shingles also gets the bands of the sketch in which every shingle weighs one.  Without repeats
 both sketches are the same.  Documents that share a band are compared with a few hubs of that band, by the exact
 share of common shingles, and links join into classes.
+
+A large band group that then still spans several classes, such as pages built on one template, goes on to an exact
+search: two similar texts always share one of their rarest shingles, so the texts of such groups are joined on those.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 25, 5
 # So many members of each band group serve as hubs; smaller groups are thus compared in full.
 HUBS = 6
+# The same for texts that share a rare shingle, in the first pass; each further pass takes eight times as many.
+RARE_HUBS = 32
+# Shingles are ranked by how often their hash slot occurs, so the ranking has a fixed size.  Any ranking gives exact results.
+SLOTS = 1 << 18
 _ID_BITS = 44
 
 
@@ -116,9 +123,102 @@ def text_key(text: str = "text") -> F.Column:
     return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit(""))))
 
 
+def _slot(ids: np.ndarray) -> np.ndarray:
+    return (B.mix(ids) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def shingle_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the column ``text`` fall into each hash slot.  Each task adds up its own texts first."""
+
+    def run(parts):
+        total = np.zeros(SLOTS, np.int64)
+        for batch in parts:
+            for part in B.steps(batch, "text"):
+                total += np.bincount(_slot(shingles(B.Texts.of(part.column("text")))[1]), minlength=SLOTS)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["slot", "n"])
+
+    counted = texts.select("text").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(SLOTS, np.int64)
+    total[counted["slot"]] = counted["n"]
+    return total
+
+
+def rarest(texts: B.Texts, frequency: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, id and rank of the rarest shingles of each text, and the number of shingles of every text.
+
+    Two texts with the share ``threshold`` of common shingles have one of these in common.
+    """
+    doc, ids, _ = shingles(texts)
+    order = np.lexsort((ids, frequency[_slot(ids)], doc))
+    size = np.bincount(doc, minlength=len(texts))
+    at = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    few = at <= (size - np.ceil(threshold * size - 1e-9))[doc]
+    return doc[few], ids[order][few], at[few], size
+
+
+def _similar(keyed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of keys whose texts share enough shingles, with their similarity."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Dealing both sides out by key costs the same share of the input at every size, unlike a broadcast that ends at some.
+    lists = stored(B.annotated(keyed.join(wanted.hint("merge"), "key", "left_semi"), _shingle_lists, "ids binary", ["key"])
+                   .groupBy("row.key").agg(F.first("ids").alias("ids")))
+    compared = (pairs.join(lists.select(F.col("key").alias("a"), F.col("ids").alias("x")), "a")
+                .join(lists.select(F.col("key").alias("b"), F.col("ids").alias("y")), "b")
+                .select("a", "b", "x", "y").mapInArrow(_compare, "a binary, b binary, similarity double"))
+    return compared.filter(F.col("similarity") >= threshold)
+
+
+def _rooted(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members (value, key, ...) of groups that span several classes of the links, with their class ``root``."""
+    roots = components(links).select(F.col("node").alias("key"), "root")
+    known = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    split = known.groupBy("value").agg(F.min("root").alias("least"), F.max("root").alias("last")).filter("least < last")
+    return known.join(split.select("value"), "value", "left_semi")
+
+
+def _links_by_rare_shingles(keyed: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``links`` with those that are missing between classes of the texts (key, text).
+
+    Texts that share a rare shingle are compared with some of them, then with more, as long as they span several
+    classes and not all have been compared.  Two shingles at ranks i and j leave room for so many common ones after
+    them; pairs without enough room are never compared.
+    """
+    frequency = keyed.sparkSession.sparkContext.broadcast(shingle_frequencies(keyed))
+
+    def work(column: pa.Array) -> dict[str, pa.Array]:
+        texts = B.Texts.of(column)
+        doc, ids, at, size = rarest(texts, frequency.value, threshold)
+        ends = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
+        found = pa.StructArray.from_arrays([pa.array(ids.view(np.int64)), pa.array(at.astype(np.int32)),
+                                            pa.array(size[doc].astype(np.int32))], ["value", "at", "size"])
+        return {"rare": pa.ListArray.from_arrays(pa.array(ends), found)}
+
+    rare = B.annotated(keyed, work, "rare array<struct<value long, at int, size int>>", ["key"]).select("row.key", F.inline("rare"))
+    groups = rare.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
+    rare = stored(stored(rare).join(groups, "value"))
+    before, reach = 0, RARE_HUBS
+    while True:
+        members = stored(_rooted(rare.filter(F.col("n") > before), links))
+        if members.isEmpty():
+            return links
+        rank = F.row_number().over(Window.partitionBy("value").orderBy("key"))
+        hubs = (members.withColumn("rank", rank).filter(F.col("rank") <= reach).filter(F.col("rank") > before)
+                .select("value", F.col("key").alias("hub"), F.col("root").alias("hub_root"), F.col("at").alias("hub_at"),
+                        F.col("size").alias("hub_size")))
+        room = F.least(F.col("size") - F.col("at"), F.col("hub_size") - F.col("hub_at"))
+        enough = room >= (F.col("size") + F.col("hub_size")) * (threshold / (1 + threshold)) - 1e-6
+        pairs = stored(members.join(hubs, "value").filter((F.col("root") != F.col("hub_root")) & enough)
+                       .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
+        links = stored(links.unionAll(_similar(keyed, pairs, threshold)))
+        before, reach = reach, reach * 8
+
+
 def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links (a, b, similarity) between keys of different texts, from rows (key, text).
 
+    Links join texts into the right classes, but two texts of one class need not have a link of their own.
+
     Within a band group, each text is compared with the most central members, not with every other text.  A text is
     central when its groups are large: the original of many edited copies shares a band with most of them, while two
     of the copies often share none.  So copies that are only similar to their original still link up through it.
@@ -135,14 +235,12 @@ def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             .select("value", F.col("key").alias("hub")))
     pairs = stored(shared.join(hubs, "value").filter("key != hub")
                    .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    # Dealing both sides out by key costs the same share of the input at every size, unlike a broadcast that ends at some.
-    lists = stored(B.annotated(keyed.join(wanted.hint("merge"), "key", "left_semi"), _shingle_lists, "ids binary", ["key"])
-                   .groupBy("row.key").agg(F.first("ids").alias("ids")))
-    compared = (pairs.join(lists.select(F.col("key").alias("a"), F.col("ids").alias("x")), "a")
-                .join(lists.select(F.col("key").alias("b"), F.col("ids").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_compare, "a binary, b binary, similarity double"))
-    return compared.filter(F.col("similarity") >= threshold)
+    links = stored(_similar(keyed, pairs, threshold))
+    unsettled = stored(_rooted(shared.filter(F.col("n") > HUBS), links).select("key").distinct())
+    if unsettled.isEmpty():
+        return links
+    texts = keyed.join(unsettled.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    return _links_by_rare_shingles(stored(texts), links, threshold)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -154,7 +252,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str =
     Rows with a null id are classed too; a class of such rows only has a null ``class_id``.
     """
     keyed = docs.select(F.col(id_col).alias("id"), text_key(text).alias("key"), F.col(text).alias("text"))
-    links = stored(similar_texts(keyed.select("key", "text"), threshold))
+    links = similar_texts(keyed.select("key", "text"), threshold)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
     roots = components(links).select(F.col("node").alias("key"), "root")
     texts = keyed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
@@ -174,7 +272,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     names = docs.columns
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(id_col).alias("id"),
                         text_key(text).alias("key"), F.col(text).alias("text"))
-    links = stored(similar_texts(keyed.select("key", "text"), threshold))
+    links = similar_texts(keyed.select("key", "text"), threshold)
     roots = components(links).select(F.col("node").alias("key"), "root")
     # The id decides, then the text, so that exactly one text of a class stays.
     least = F.struct(F.col("id").isNull().alias("no_id"), "id")

@@ -116,6 +116,27 @@ def test_copies_that_repeat_a_paragraph_are_near_duplicates(spark):
     assert {r["id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(60)}
 
 
+def test_classes_of_a_template_family_equal_a_search_over_all_pairs(spark):
+    rng, template = np.random.default_rng(5), prose(50, 300).split()
+    rows = []
+    for i in range(180):
+        words = template.copy()
+        for part in rng.choice(24, 2, replace=False):
+            words[part * 12 : part * 12 + 8] = prose(int(2000 + part * 200 + rng.integers(0, 200)), 8).split()
+        rows.append((i, " ".join(words)))
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    root = list(range(len(rows)))
+    for i, x in enumerate(shingles):
+        for j, y in enumerate(shingles[:i]):
+            if len(x & y) >= 0.8 * len(x | y) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert 20 < len(set(root)) < 220
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert found == dict(enumerate(root))
+
+
 def test_sketches_estimate_probability_jaccard():
     ids = np.arange(300, dtype=np.uint64) + np.uint64(10**6)
     x, y = np.ones(300), np.ones(300)
