@@ -32,7 +32,7 @@ BANDS, BAND_ROWS = 25, 5
 # So many members of each band group serve as hubs; smaller groups are thus compared in full.
 HUBS = 6
 # The same for texts that share a rare shingle, in the first pass; each further pass takes eight times as many.
-RARE_HUBS = 32
+RARE_HUBS = 256
 # Shingles are ranked by how often their hash slot occurs, so the ranking has a fixed size.  Any ranking gives exact results.
 SLOTS = 1 << 18
 _ID_BITS = 44
@@ -169,16 +169,31 @@ def _similar(keyed: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     return compared.filter(F.col("similarity") >= threshold)
 
 
-def _rooted(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members (value, key, ...) of groups that span several classes of the links, with their class ``root``."""
-    roots = components(links).select(F.col("node").alias("key"), "root")
+def _classes(links: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The class of each text that has a link, but for the roots themselves: (key, root).
+
+    With the classes ``before``, only the links between those are followed.
+    """
+    if before is None:
+        return components(links).select(F.col("node").alias("key"), "root")
+    for end in ("a", "b"):
+        links = (links.join(before.withColumnRenamed("key", end), end, "left")
+                 .withColumn(end, F.coalesce("root", end)).drop("root"))
+    joined = components(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return stored(before.join(joined, "root", "left").select("key", F.coalesce("top", "root").alias("root"))
+                  .unionAll(joined.select("root", "top")))
+
+
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members (value, key, ...) of groups that span several classes, with their class ``root``."""
     known = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     split = known.groupBy("value").agg(F.min("root").alias("least"), F.max("root").alias("last")).filter("least < last")
     return known.join(split.select("value"), "value", "left_semi")
 
 
-def _links_by_rare_shingles(keyed: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """``links`` with those that are missing between classes of the texts (key, text).
+def _join_by_rare_shingles(keyed: DataFrame, links: DataFrame, roots: DataFrame,
+                           threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links and classes, with the links that were missing between classes of the texts (key, text).
 
     Texts that share a rare shingle are compared with some of them, then with more, as long as they span several
     classes and not all have been compared.  Two shingles at ranks i and j leave room for so many common ones after
@@ -198,10 +213,9 @@ def _links_by_rare_shingles(keyed: DataFrame, links: DataFrame, threshold: float
     groups = rare.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     rare = stored(stored(rare).join(groups, "value"))
     before, reach = 0, RARE_HUBS
-    while True:
-        members = stored(_rooted(rare.filter(F.col("n") > before), links))
-        if members.isEmpty():
-            return links
+    largest = rare.agg(F.max("n")).first()[0] or 0
+    while before < largest:
+        members = stored(_rooted(rare.filter(F.col("n") > before), roots))
         rank = F.row_number().over(Window.partitionBy("value").orderBy("key"))
         hubs = (members.withColumn("rank", rank).filter(F.col("rank") <= reach).filter(F.col("rank") > before)
                 .select("value", F.col("key").alias("hub"), F.col("root").alias("hub_root"), F.col("at").alias("hub_at"),
@@ -210,14 +224,17 @@ def _links_by_rare_shingles(keyed: DataFrame, links: DataFrame, threshold: float
         enough = room >= (F.col("size") + F.col("hub_size")) * (threshold / (1 + threshold)) - 1e-6
         pairs = stored(members.join(hubs, "value").filter((F.col("root") != F.col("hub_root")) & enough)
                        .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
-        links = stored(links.unionAll(_similar(keyed, pairs, threshold)))
+        added = stored(_similar(keyed, pairs, threshold))
+        links, roots = links.unionAll(added), _classes(added.select("a", "b"), roots)
         before, reach = reach, reach * 8
+    return links, roots
 
 
-def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links (a, b, similarity) between keys of different texts, from rows (key, text).
+def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b, similarity) between keys of different texts, from rows (key, text), and the classes (key, root).
 
-    Links join texts into the right classes, but two texts of one class need not have a link of their own.
+    Links join texts into the right classes, but two texts of one class need not have a link of their own.  Texts
+    without a link, and the roots, are not listed among the classes.
 
     Within a band group, each text is compared with the most central members, not with every other text.  A text is
     central when its groups are large: the original of many edited copies shares a band with most of them, while two
@@ -236,11 +253,12 @@ def similar_texts(keyed: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     pairs = stored(shared.join(hubs, "value").filter("key != hub")
                    .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct())
     links = stored(_similar(keyed, pairs, threshold))
-    unsettled = stored(_rooted(shared.filter(F.col("n") > HUBS), links).select("key").distinct())
+    roots = _classes(links)
+    unsettled = stored(_rooted(shared.filter(F.col("n") > HUBS), roots).select("key").distinct())
     if unsettled.isEmpty():
-        return links
+        return links, roots
     texts = keyed.join(unsettled.hint("merge"), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    return _links_by_rare_shingles(stored(texts), links, threshold)
+    return _join_by_rare_shingles(stored(texts), links, roots, threshold)
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
@@ -252,9 +270,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str =
     Rows with a null id are classed too; a class of such rows only has a null ``class_id``.
     """
     keyed = docs.select(F.col(id_col).alias("id"), text_key(text).alias("key"), F.col(text).alias("text"))
-    links = similar_texts(keyed.select("key", "text"), threshold)
+    links, roots = similar_texts(keyed.select("key", "text"), threshold)
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-    roots = components(links).select(F.col("node").alias("key"), "root")
     texts = keyed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     known = stored(texts.join(degree, "key", "left").join(roots, "key", "left")
                    .withColumn("root", F.coalesce("root", "key")))
@@ -272,8 +289,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     names = docs.columns
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col(id_col).alias("id"),
                         text_key(text).alias("key"), F.col(text).alias("text"))
-    links = similar_texts(keyed.select("key", "text"), threshold)
-    roots = components(links).select(F.col("node").alias("key"), "root")
+    _, roots = similar_texts(keyed.select("key", "text"), threshold)
     # The id decides, then the text, so that exactly one text of a class stays.
     least = F.struct(F.col("id").isNull().alias("no_id"), "id")
     best = (keyed.groupBy("key").agg(F.min(least).alias("least"))
