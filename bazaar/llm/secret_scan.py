@@ -261,8 +261,15 @@ def train_field(docs: DataFrame, text: str = "text", most: int = TRAINING_TEXTS)
     return fitted and Field(np.frombuffer(fitted["emit"]).reshape(-1, 3), np.frombuffer(fitted["step"]).reshape(3, 3))
 
 
+# Bytes of letters and digits; all of those beyond ASCII count as letters.
+WORDLIKE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+
+
 def uncovered(data: np.ndarray, start: int, end: int, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """The parts of a range that no span covers, without white space at their ends."""
+    """The parts of a range that no span covers, without white space at their ends.
+
+    Parts without a letter or digit, such as the quotation mark after a value, are no secrets of their own.
+    """
     parts = []
     for low, high, _ in [*sorted(spans), (end, end, 0)]:
         a, b = start, min(low, end)
@@ -270,7 +277,7 @@ def uncovered(data: np.ndarray, start: int, end: int, spans: list[tuple[int, int
             a += 1
         while a < b and B.SPACE[data[b - 1]]:
             b -= 1
-        if a < b:
+        if WORDLIKE[data[a:b]].any():
             parts.append((a, b))
         start = max(start, high)
     return parts

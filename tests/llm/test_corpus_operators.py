@@ -205,6 +205,8 @@ def test_the_end_of_a_password_is_masked_too(spark):
     data = np.frombuffer(b"ab cd ef gh", np.uint8)
     assert secret_scan.uncovered(data, 0, 11, [(6, 8, 0), (3, 5, 0)]) == [(0, 2), (9, 11)]
     assert secret_scan.uncovered(data, 3, 5, [(0, 8, 0)]) == []
+    quoted = np.frombuffer(b'"abcdefgh"$1', np.uint8)
+    assert secret_scan.uncovered(quoted, 0, 10, [(1, 9, 0)]) == [] and secret_scan.uncovered(quoted, 0, 12, [(1, 9, 0)]) == [(9, 12)]
 
 
 def test_viterbi_equals_trying_all_tags():
