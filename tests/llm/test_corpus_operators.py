@@ -296,6 +296,19 @@ def test_edited_passages_are_found(spark, nothing):
     assert fuzzy_passages.fuzzy_passages(nothing).collect() == []
 
 
+def test_most_passages_with_every_sixth_word_replaced_are_found(spark):
+    rows = []
+    for i in range(100):
+        passage = prose(1000 + i, 60).split()
+        edited = [f"new{k}" if k % 6 == i % 6 else word for k, word in enumerate(passage)]
+        rows += [(2 * i, " ".join([prose(2000 + i, 100), *passage, prose(3000 + i, 80)])),
+                 (2 * i + 1, " ".join([prose(4000 + i, 50), *edited, prose(5000 + i, 130)]))]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {frozenset((r["id"], r["other_id"])) for r in found}
+    planted = {frozenset((2 * i, 2 * i + 1)) for i in range(100)}
+    assert pairs <= planted and len(pairs) >= 90
+
+
 def test_long_runs_of_one_word_meet_each_other(spark):
     rows = [(i, f"{prose(20 + i, 60)} {'spam ' * n}{prose(40 + i, 60)}") for i, n in enumerate((20, 80, 70, 25, 15, 30))]
     found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
