@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import ratio_half_up
@@ -17,6 +18,8 @@ MIN_SHARE_PCT = 1
 COUNTERS = 4096
 # Rows from which the search for keys takes its first guesses.
 FIRST_ROWS = 5000
+# Of the groups of rows that agree on a guess's columns, one in so many is looked at before all of them are.
+FIRST_SHARE = 64
 
 
 def frequent_values(table: DataFrame, name: str, min_share_pct: int = MIN_SHARE_PCT) -> DataFrame:
@@ -77,25 +80,61 @@ def smallest_sets(columns: Sequence[str], fails) -> Iterator[tuple[str, ...]]:
                 yield some
 
 
-def check_rules(table: DataFrame, rules: Sequence[Rule]) -> dict[Rule, list | None]:
-    """For each rule, two rows that contradict it, an empty list if none do, or ``None`` if no row bears on it.
+def rule_cells(table: DataFrame, rules: dict[int, Rule], seed: int, *more: str) -> DataFrame:
+    """(rule, given, value) for each row and each numbered rule that it bears on, as 64-bit hashes.
 
-    All rules are checked in one pass.  Rows that agree on a rule's columns are reduced to the least and the greatest
-    one before the shuffle, so frequent values cost no more than rare ones.
+    ``value`` stands for the determined column, or for the whole row if the rule is a key.  ``more`` may name ``row``, the
+    array of all values.
     """
     place = {c: i for i, c in enumerate(table.columns)}
-    cases = F.array(*[F.struct(F.lit(i).alias("rule"), F.array(*[F.lit(place[c]) for c in given]).alias("given"),
-                               F.lit(place.get(determined)).cast("int").alias("determined"))
-                      for i, (given, determined) in enumerate(rules)])
-    value = F.when(F.col("determined").isNull(), F.col("row")).otherwise(F.array(F.get("row", F.col("determined"))))
-    groups = (table.select(F.array(*table.columns).alias("row"), F.inline(cases))
-              .where(F.col("determined").isNull() | F.get("row", F.col("determined")).isNotNull())
-              .select("rule", "row", value.alias("value"), F.transform("given", lambda i: F.get("row", i)).alias("given"))
-              .where(~F.exists("given", lambda x: x.isNull()))
-              .groupBy("rule", "given").agg(F.min(F.struct("value", "row")).alias("low"), F.max(F.struct("value", "row")).alias("high")))
-    against = F.when(F.col("low.value") != F.col("high.value"), F.struct("low.row", F.col("high.row").alias("other")))
-    found = {r["rule"]: r["against"] for r in groups.groupBy("rule").agg(F.first(against, ignorenulls=True).alias("against")).collect()}
-    return {rule: None if i not in found else list(found[i] or []) for i, rule in enumerate(rules)}
+    hashes = [F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(seed), c)).alias(f"h{i}") for c, i in place.items()]
+    whole = F.xxhash64(*[F.coalesce(f"h{i}", F.lit(0)) for i in place.values()])
+
+    def cell(number: int, given: tuple[str, ...], determined: str | None) -> Column:
+        parts = [F.col(f"h{place[c]}") for c in given]
+        known = functools.reduce(Column.__and__, [c.isNotNull() for c in parts])
+        return F.struct(F.lit(number).alias("rule"), F.when(known, F.xxhash64(*parts)).alias("given"),
+                        (whole if determined is None else F.col(f"h{place[determined]}")).alias("value"))
+
+    cells = F.array(*[cell(number, *rule) for number, rule in rules.items()])
+    return (table.select(*hashes, F.array(*table.columns).alias("row")).select(*more, F.inline(cells))
+            .where("given is not null and value is not null"))
+
+
+def agreeing_groups(table: DataFrame, rules: dict[int, Rule], share: int = 1, seed: int = 0) -> DataFrame:
+    """Per rule and group of rows that agree on its columns, the least and the greatest hash of what the rule determines."""
+    return (rule_cells(table, rules, seed).where(F.pmod("given", F.lit(share)) == 0)
+            .groupBy("rule", "given").agg(F.min("value").alias("low"), F.max("value").alias("high")))
+
+
+def check_rules(table: DataFrame, rules: Sequence[Rule], share: int = 1, seed: int = 0) -> dict[Rule, list | None]:
+    """For each rule, two rows that contradict it, an empty list if none do, or ``None`` if no row bears on it.
+
+    A row costs each rule a few numbers however wide it is, and rows that agree are combined before the shuffle.  The two
+    rows found are compared in full; if only their hashes were equal, the rule is checked again with other hashes.  With a
+    ``share`` above 1, only one in so many groups of agreeing rows is looked at.
+    """
+    numbered = dict(enumerate(rules))
+    against = F.when(F.col("low") != F.col("high"), F.struct("given", "low", "high"))
+    found = {r["rule"]: r["against"] for r in agreeing_groups(table, numbered, share, seed)
+             .groupBy("rule").agg(F.min(against).alias("against")).collect()}
+    out = {rule: [] if i in found else None for i, rule in numbered.items()}
+    broken = {i: pair for i, pair in found.items() if pair}
+    if not broken:
+        return out
+    wanted = table.sparkSession.createDataFrame(
+        [(i, pair["given"], pair[side]) for i, pair in broken.items() for side in ("low", "high")], "rule int, given long, value long")
+    pairs: dict[int, list] = {i: [] for i in broken}
+    for r in (rule_cells(table, {i: rules[i] for i in broken}, seed, "row").join(F.broadcast(wanted), ["rule", "given", "value"])
+              .groupBy("rule", "value").agg(F.min("row").alias("row")).collect()):
+        pairs[r["rule"]].append(r["row"])
+    by_chance = []
+    for i, (one, other) in pairs.items():
+        if all(one[k] == other[k] for k in map(table.columns.index, rules[i][0])):
+            out[rules[i]] = [one, other]
+        else:
+            by_chance.append(rules[i])
+    return out | (check_rules(table, by_chance, share, seed + 1) if by_chance else {})
 
 
 def keys_and_dependencies(table: DataFrame, first_rows: int = FIRST_ROWS) -> list[Rule]:
@@ -122,13 +161,12 @@ def keys_and_dependencies(table: DataFrame, first_rows: int = FIRST_ROWS) -> lis
             unchecked = [rule for rule in rules if rule not in holds]
             if not unchecked:
                 return rules
-            for rule, against in check_rules(texts, unchecked).items():
-                if against is None:
-                    unsupported.append(rule)
-                elif against:
-                    evidence.add(against)
-                else:
-                    holds.add(rule)
+            found = check_rules(texts, unchecked, FIRST_SHARE)
+            if not any(found.values()):  # most wrong guesses have shown by now, and cost little
+                found = check_rules(texts, unchecked)
+                holds.update(rule for rule, against in found.items() if against == [])
+                unsupported.extend(rule for rule, against in found.items() if against is None)
+            evidence.add(row for against in found.values() for row in against or [])
 
     keys = settled(lambda: ((some, None) for some in smallest_sets(table.columns, lambda s: fails((s, None)))))
     key_sets = [set(k) for k, _ in keys]
