@@ -70,9 +70,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     combines partial maxima map-side before the shuffle and a hot key never
     lands whole in one task.  The key columns come from the grouping, which tells
     Spark that they are unique, so it can drop joins whose columns nobody uses.
+    They are equal within a group, so only the other columns are compared and moved.
     """
     cols = df.columns
-    return df.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("_latest")).select(
+    others = [c for c in cols if c not in keys] or cols
+    return df.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_latest")).select(
         *[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in cols]
     )
 

@@ -192,25 +192,30 @@ def payment_dimension(payments: DataFrame) -> DataFrame:
     )
 
 
+def with_payment_totals(orders: DataFrame, payment_dim: DataFrame) -> DataFrame:
+    """Orders (all columns) with the total and main type of their payments; nulls where nothing was paid."""
+    return orders.join(payment_dim.select("order_id", "total_payment_value", "primary_payment_type"), "order_id", "left")
+
+
 REPORT_COLUMNS = tuple(REPORT_SCHEMA.fieldNames())
 
 
 def order_report(facts: DataFrame, customers: DataFrame, customer_dim: DataFrame,
-                 payment_dim: DataFrame, fast_days: int = 7, normal_days: int = 14) -> DataFrame:
+                 fast_days: int = 7, normal_days: int = 14) -> DataFrame:
     """The one-row-per-order report: every join is many-to-one on a unique key.
 
-    ``facts`` are staged orders with item totals (:func:`with_item_totals`).
-    Delivery and calendar columns are computed in place; payments join on
-    ``order_id``, the customer row on ``customer_id`` and the person's
-    segment on ``customer_unique_id``.
+    ``facts`` are staged orders with item and payment totals
+    (:func:`with_item_totals`, :func:`with_payment_totals`).  Delivery and
+    calendar columns are computed in place.  The person's segment joins the
+    short customer rows first, so the wide order rows move only once, by
+    ``customer_id``.
     """
-    pay_cols = payment_dim.select("order_id", "total_payment_value", "primary_payment_type")
     cust_cols = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     seg_cols = customer_dim.select("customer_unique_id", "customer_segment")
-    with_customer = facts.join(pay_cols, "order_id", "left").join(cust_cols, "customer_id", "left")
-    # Orders without a person all share the null key; spread them by order id.
-    joined = left_join_on_nullable(with_customer, seg_cols, "customer_unique_id",
-                                   "customer_unique_id", "order_id")
+    # Customers without a person all share the null key; spread them by customer id.
+    with_segment = left_join_on_nullable(cust_cols, seg_cols, "customer_unique_id",
+                                         "customer_unique_id", "customer_id")
+    joined = facts.join(with_segment, "customer_id", "left")
     return joined.select(
         "order_id", "customer_id", "customer_unique_id", "customer_city", "customer_state",
         "customer_segment", "order_status", "ordered_at", "approved_at", "shipped_at",
@@ -291,8 +296,8 @@ class ReportModels:
     @cached_property
     def rpt_orders(self) -> DataFrame:
         fast_days, normal_days, _, _ = self._params
-        return order_report(self.enriched_orders, self.stg_customers, self.dim_customers,
-                            self.dim_payments, fast_days, normal_days)
+        return order_report(with_payment_totals(self.enriched_orders, self.dim_payments), self.stg_customers,
+                            self.dim_customers, fast_days, normal_days)
 
     TABLE_NAMES = ("stg_orders", "stg_customers", "stg_order_items", "stg_order_payments",
                    "stg_products", "stg_sellers", "fct_shop_orders", "dim_customers",

@@ -39,17 +39,19 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
                        publish_report: bool = True) -> dict[str, str]:
     """Build and publish the staged, fact, dimension and report tables under ``target``.
 
-    Layer by layer: the six staged tables are written first and read back,
-    then the fact and dimension tables, then the report, partitioned by
-    ``order_year`` so that year slices prune files.  All tables are published
-    together at the end, so readers never see a mix of two builds.  With
+    Layer by layer: the staged tables other than the orders are written first
+    and read back, then the orders with their totals, from which the staged
+    orders, the fact and the dimension tables follow, then the report,
+    partitioned by ``order_year`` so that year slices prune files.  Orders are
+    staged in the same step that adds their totals, as both group by order.
+    All tables are published together at the end, so readers never see a mix
+    of two builds.  With
     ``publish_report=False`` all tables are written but left unpublished, for a
     caller to validate the report and then publish them by the returned paths.
     Without the feed of sellers their two tables are left out.
     """
     spark = raw["shop_orders"].sparkSession
     staged = {
-        "stg_orders": ST.stage_orders(raw["shop_orders"]),
         "stg_customers": ST.stage_customers(raw["shop_customers"]),
         "stg_order_items": ST.stage_order_items(raw["order_lines"]),
         "stg_order_payments": ST.stage_order_payments(raw["order_payments"]),
@@ -61,22 +63,24 @@ def build_order_report(raw: Mapping[str, DataFrame] | RawTables, target: str,
     s = {name: spark.read.parquet(path) for name, path in paths.items()}
 
     rollup = MO.order_item_rollup(s["stg_order_items"], s["stg_products"])
-    # Orders with item totals feed three tables; writing them once cuts the lineage.
-    enriched_path = write_version(MO.with_item_totals(s["stg_orders"], rollup),
-                                  lineage_folder(spark, target), "orders_enriched")
+    paths["dim_payments"] = write_version(MO.payment_dimension(s["stg_order_payments"]), target, "dim_payments")
+    orders = ST.stage_orders(raw["shop_orders"])
+    totals = MO.with_payment_totals(MO.with_item_totals(orders, rollup), spark.read.parquet(paths["dim_payments"]))
+    # They feed four tables; writing them once cuts the lineage.
+    enriched_path = write_version(totals, lineage_folder(spark, target), "orders_enriched")
     enriched = spark.read.parquet(enriched_path)
     models = {
+        "stg_orders": enriched.select(*orders.columns),
         "fct_shop_orders": enriched.select(*MO.FACT_COLUMNS),
         "dim_customers": MO.customer_dimension(s["stg_customers"], enriched, repeat_from, loyal_from),
         "dim_products": MO.product_dimension(s["stg_products"], s["stg_order_items"]),
-        "dim_payments": MO.payment_dimension(s["stg_order_payments"]),
     }
     if "sellers" in raw:
         models["dim_sellers"] = MO.seller_dimension(s["stg_sellers"], s["stg_order_items"])
     paths.update(write_versions(models, target))
 
     rpt = MO.order_report(enriched, s["stg_customers"], spark.read.parquet(paths["dim_customers"]),
-                          spark.read.parquet(paths["dim_payments"]), fast_days, normal_days)
+                          fast_days, normal_days)
     paths["rpt_orders"] = write_version(rpt, target, "rpt_orders", REPORT_PARTITIONS)
     if publish_report:
         commit_versions(spark, target, paths)

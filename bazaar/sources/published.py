@@ -25,11 +25,14 @@ def _log_path(root: str) -> str:
 
 
 def write_version(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` into a fresh, not yet published version folder; return its path."""
+    """Write ``df`` into a fresh, not yet published version folder; return its path.
+
+    Zstandard stores the long hexadecimal ids of orders and customers in about half their length; Snappy does not.
+    """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{name}/version-{version}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

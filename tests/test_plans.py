@@ -5,10 +5,13 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
 from bazaar.operators import quality as QO
+from bazaar.operators.models import build_report_models
+from bazaar.operators.staging import stage_orders
 from bazaar.plans import queries as Q
 
 
@@ -53,3 +56,22 @@ def test_unused_tables_are_not_scanned(spark, data_dir):
     spark.conf.unset(Q.REPORT_SOURCE_SETTING)
     assert "shop_orders.parquet" in plan
     assert "products.parquet" not in plan and "shop_customers.parquet" not in plan
+
+
+def test_wide_order_rows_move_once_after_staging(spark, data_dir):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            build_report_models(Q.raw_tables(spark, f"{data_dir}/sf0.001")).rpt_orders.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", out.getvalue())
+    assert sum("estimated_delivery_at#" in columns for columns in moved) == 1
+
+
+def test_staging_moves_each_key_once(spark, data_dir):
+    orders = stage_orders(Q.raw_tables(spark, f"{data_dir}/sf0.001")["shop_orders"])
+    compared = re.search(r"partial_max\(struct\((.*?)\)\)", _plan(orders)).group(1)
+    assert "order_status" in compared and "order_id" not in compared
