@@ -26,6 +26,7 @@ from bazaar.llm import (
     repeated_bytes,
     secret_scan,
     warc,
+    word_pairs,
 )
 from bazaar.llm.storage import shared_folder
 
@@ -97,6 +98,34 @@ def test_model_probabilities_add_up_to_one():
         assert np.exp(quality_rules.log_chances(model, asked)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_pair_scores_equal_a_plain_count(docs, texts):
+    rows = [WORD.findall(r["text"] or "") for r in docs.collect()]
+    often = collections.Counter(pair for words in rows for pair in zip(words, words[1:]))
+    counts = np.array(list(often.values()))
+    less = dict(zip(often, word_pairs.discounts(counts)))
+    keyed = docs.select(near_duplicates.text_key().alias("key"), "text")
+    found = {bytes(r["key"]): r["pair_score"] for r in word_pairs.pair_scores(keyed, len(counts)).collect()}
+    # Each range has discounts of its own, which hardly matter once every pair occurs a hundred times.
+    many = {bytes(r["key"]): r["pair_score"] for r in word_pairs.pair_scores(
+        keyed.selectExpr("key", "text", "explode(sequence(1, 100))"), 3 * word_pairs.RANGE_PAIRS).collect()}
+    assert len(found) == len(many) == len(set(t or "" for t in texts))
+    for text in texts:
+        key, words = hashlib.md5((text or "").encode()).digest(), WORD.findall(text or "")
+        pairs = list(zip(words, words[1:]))
+        assert found[key] == pytest.approx(sum(np.log(often[p] - less[p]) for p in pairs), rel=1e-5, abs=1e-5)
+        assert many[key] == pytest.approx(sum(np.log(100 * often[p]) for p in pairs), abs=0.03 * len(pairs) + 1e-5)
+
+
+def test_words_in_random_order_are_rejected(spark):
+    rng = np.random.default_rng(12)
+    phrases = [prose(i, 5).replace(".", "") for i in range(200)]
+    rows = [(i, " ".join(rng.choice(phrases, 40)), "en") for i in range(400)]
+    rows += [(1000 + i, " ".join(rng.permutation(rows[i][1].split())), "en") for i in range(20)]
+    found = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    kept = {r["row"]["doc_id"] for r in found if r["kept"]}
+    assert len(kept) >= 396 and not any(i >= 1000 for i in kept)
+
+
 def test_near_duplicates_form_classes(docs, nothing, texts):
     found = {r["id"]: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert {found[i]["class_id"] for i in (4, 5, 6)} == {4}
