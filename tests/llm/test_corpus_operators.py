@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from bazaar.llm import batches as B
 from bazaar.llm import (
     components,
@@ -121,8 +122,8 @@ def test_words_in_random_order_are_rejected(spark):
     phrases = [prose(i, 5).replace(".", "") for i in range(200)]
     rows = [(i, " ".join(rng.choice(phrases, 40)), "en") for i in range(400)]
     rows += [(1000 + i, " ".join(rng.permutation(rows[i][1].split())), "en") for i in range(20)]
-    found = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
-    kept = {r["row"]["doc_id"] for r in found if r["kept"]}
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.quality_stage(spark, table, "").collect()}
     assert len(kept) >= 396 and not any(i >= 1000 for i in kept)
 
 
