@@ -118,6 +118,7 @@ def test_pair_scores_equal_a_plain_count(docs, texts):
 
 
 def test_words_in_random_order_are_rejected(spark):
+    # Phrases made up for the test; the last 20 texts are shuffled on purpose.
     rng = np.random.default_rng(12)
     phrases = [prose(i, 5).replace(".", "") for i in range(200)]
     rows = [(i, " ".join(rng.choice(phrases, 40)), "en") for i in range(400)]
