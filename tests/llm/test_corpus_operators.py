@@ -340,6 +340,20 @@ def test_most_passages_with_every_sixth_word_replaced_are_found(spark):
     assert pairs <= planted and len(pairs) >= 90
 
 
+def test_texts_share_passages_whose_halves_are_common(spark):
+    """Each half of a passage stands in many made-up texts, the whole in two only, which few seeds show."""
+    rows, planted = [], set()
+    for i in range(12):
+        halves = prose(6000 + i, 30), prose(7000 + i, 30)
+        for k in range(42):
+            middle = " ".join(halves) if k < 2 else halves[k % 2]
+            rows.append((100 * i + k, " ".join([prose(10_000 + 100 * i + k, 60), middle, prose(20_000 + 100 * i + k, 60)])))
+        planted.add(frozenset((100 * i, 100 * i + 1)))
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((r["id"], r["other_id"])) for r in found} == planted
+    assert len(found) == len(planted) and all(r["end"] - r["start"] >= 60 and r["identity"] > 0.95 for r in found)
+
+
 def test_long_runs_of_one_word_meet_each_other(spark):
     rows = [(i, f"{prose(20 + i, 60)} {'spam ' * n}{prose(40 + i, 60)}") for i, n in enumerate((20, 80, 70, 25, 15, 30))]
     found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
